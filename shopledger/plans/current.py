@@ -169,13 +169,13 @@ CURRENT_REVENUE_CTE = (
     f"{ingest.CONFORMED_REVENUE_CTE},\n"
     f"current_revenue AS ({_summed_sql('revenue_conformed', REVENUE_KEY, ['amount', 'target'])})"
 )
-CURRENT_SALES_CTE = (
-    f"{ingest.CONFORMED_SALES_CTE},\n"
-    f"current_sales AS ({_summed_sql('sales_conformed', SALES_KEY, ['quantity', 'cost'])})"
-)
-CURRENT_DAMAGE_CTE = (
-    f"{ingest.CONFORMED_DAMAGE_CTE},\n"
-    f"current_damage AS ({_summed_sql('damage_conformed', DAMAGE_KEY, ['quantity'])})"
+CURRENT_SALES_BODY = f"current_sales AS ({_summed_sql('sales_conformed', SALES_KEY, ['quantity', 'cost'])})"
+CURRENT_DAMAGE_BODY = f"current_damage AS ({_summed_sql('damage_conformed', DAMAGE_KEY, ['quantity'])})"
+CURRENT_SALES_CTE = f"{ingest.CONFORMED_SALES_CTE},\n{CURRENT_SALES_BODY}"
+CURRENT_DAMAGE_CTE = f"{ingest.CONFORMED_DAMAGE_CTE},\n{CURRENT_DAMAGE_BODY}"
+CURRENT_SALES_AND_DAMAGE_CTE = (
+    f"{ingest.HEADERS_CTE},{ingest.SALES_CONFORMED},{ingest.DAMAGE_CONFORMED},\n"
+    f"{CURRENT_SALES_BODY},\n{CURRENT_DAMAGE_BODY}"
 )
 CURRENT_TRAFFIC_CTE = f"""{ingest.CONFORMED_TRAFFIC_CTE},
 current_traffic AS (

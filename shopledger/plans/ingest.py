@@ -330,7 +330,7 @@ checked AS (
   FROM headers
 )"""
 
-CONFORMED_SALES_CTE = f"""{_HEADERS_CTE},
+SALES_CONFORMED = f"""
 sales_conformed AS (
   SELECT l.file_id, l.line_no, h.department, {q.day('l.date_text')} AS day,
          {q.text('l.date_text')} AS date_text, {q.text('l.platform')} AS platform,
@@ -342,7 +342,7 @@ sales_conformed AS (
   WHERE len(h.missing) = 0
 )"""
 
-CONFORMED_DAMAGE_CTE = f"""{_HEADERS_CTE},
+DAMAGE_CONFORMED = f"""
 damage_conformed AS (
   SELECT l.file_id, l.line_no, h.department, {q.day('l.date_text')} AS day,
          {q.text('l.date_text')} AS date_text, {q.text('l.platform')} AS platform,
@@ -351,7 +351,7 @@ damage_conformed AS (
   FROM {_distinct('damage_line')} l JOIN checked h ON l.file_id = h.file_id
 )"""
 
-CONFORMED_TRAFFIC_CTE = f"""{_HEADERS_CTE},
+TRAFFIC_CONFORMED = f"""
 traffic_conformed AS (
   SELECT l.file_id, l.line_no, h.shop, {q.day('l.date_text')} AS day,
          {q.text('l.date_text')} AS date_text, {q.text('l.department')} AS department,
@@ -362,6 +362,11 @@ traffic_conformed AS (
   FROM {_distinct('traffic_line')} l JOIN checked h ON l.file_id = h.file_id
 )"""
 
+HEADERS_CTE = _HEADERS_CTE
+CONFORMED_SALES_CTE = f"{HEADERS_CTE},{SALES_CONFORMED}"
+CONFORMED_DAMAGE_CTE = f"{HEADERS_CTE},{DAMAGE_CONFORMED}"
+CONFORMED_TRAFFIC_CTE = f"{HEADERS_CTE},{TRAFFIC_CONFORMED}"
+
 CONFORMED_REVENUE_CTE = f"""
 revenue_conformed AS (
   SELECT r.*, e.exported_at FROM ({INGEST_REVENUE_SQL}) r JOIN export_file e ON r.file_id = e.file_id
