@@ -49,3 +49,28 @@ def run_spans(df: DataFrame, columns: Sequence[str], order: str = "position", su
         df = df.withColumn(c + suffix, F.when(F.col(f"__start_{c}") == 1, size).otherwise(0).cast("int"))
         df = df.drop(f"__start_{c}", f"__run_{c}")
     return df
+
+
+
+def bucketed_position(df: DataFrame, by: Sequence[str], bucket: Sequence[Column], bucket_names: Sequence[str],
+                      inner_order: Sequence[Column], alias: str = "position") -> DataFrame:
+    """1-based row number within ``by`` without sorting a whole group in one task.
+
+    The order is (bucket, inner_order), where ``bucket`` is a coarse prefix of
+    the sort key such as the day.  Rows are numbered inside each (by, bucket)
+    cell, and each cell's offset is the running count of the earlier cells of
+    its group, computed on the small table of cell counts.  ``bucket`` holds
+    the sort expressions (with direction) of the columns in ``bucket_names``.
+    """
+    keys = [*by, *bucket_names]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*by).orderBy(*bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    inner = df.withColumn("__inner", F.row_number().over(Window.partitionBy(*keys).orderBy(*inner_order)))
+    o = offsets.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__offset")
+    cond = None
+    for k in keys:
+        c = inner[k].eqNullSafe(o[f"__k_{k}"])
+        cond = c if cond is None else cond & c
+    joined = inner.join(o, cond).drop(*[f"__k_{k}" for k in keys])
+    return joined.withColumn(alias, (F.col("__offset") + F.col("__inner")).cast("bigint")).drop("__offset", "__inner")
