@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 MEASURE_TYPE = "decimal(18,6)"
 
-# Unicode white space: ASCII space and controls, the Z categories, VT and NEL.
+# Unicode white space trimmed from text: ASCII space, tab, LF, VT, FF, CR, NEL,
+# and the space, line and paragraph separators (categories Zs, Zl, Zp).
+WHITESPACE = (" \t\n\x0b\x0c\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+              "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 _WS = r"[\s\p{Z}\x{0B}\x{85}]"
 TRIM_PATTERN = rf"^{_WS}+|{_WS}+$"
 
@@ -36,8 +39,8 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_ws(c: Column | str) -> Column:
-    """Strip Unicode white space from both ends (Spark's ``trim`` keeps tabs and U+3000)."""
-    return F.regexp_replace(_col(c), TRIM_PATTERN, "")
+    """Strip Unicode white space from both ends (Spark's default ``trim`` keeps tabs and U+3000)."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def clean_text(c: Column | str) -> Column:
@@ -47,22 +50,17 @@ def clean_text(c: Column | str) -> Column:
 
 
 def parse_day(c: Column | str) -> Column:
-    """Business day of a raw date text, or null when it is not a valid day."""
-    t = trim_ws(_col(c))
+    """Business day of a raw date text, or null when it is not a valid day.
 
-    def canonical(y: int, m: int, d: int, pattern: str) -> Column:
-        return F.concat_ws(
-            "-",
-            F.regexp_extract(t, pattern, y),
-            F.lpad(F.regexp_extract(t, pattern, m), 2, "0"),
-            F.lpad(F.regexp_extract(t, pattern, d), 2, "0"),
-        )
-
-    text = (
-        F.when(t.rlike(SEPARATED_DAY_PATTERN), canonical(1, 3, 4, SEPARATED_DAY_PATTERN))
-        .when(t.rlike(COMPACT_DAY_PATTERN), canonical(1, 2, 3, COMPACT_DAY_PATTERN))
+    The shape is checked by one anchored pattern; the date itself is then read
+    by the strict date parser, which rejects impossible days such as 02-30.
+    """
+    t = trim_ws(_col(c))
+    date_part = F.translate(F.substring_index(t, " ", 1), "/", "-")
+    return (
+        F.when(t.rlike(SEPARATED_DAY_PATTERN), F.try_to_date(date_part, "yyyy-M-d"))
+        .when(t.rlike(COMPACT_DAY_PATTERN), F.try_to_date(F.substring(t, 1, 8), "yyyyMMdd"))
     )
-    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def is_number(c: Column | str) -> Column:
@@ -71,12 +69,15 @@ def is_number(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str, dtype: str = MEASURE_TYPE) -> Column:
-    """Decimal value of a measure text; invalid, out-of-range or missing -> 0."""
+    """Decimal value of a measure text; invalid, out-of-range or missing -> 0.
+
+    Text made only of digits, signs, points and exponent letters that the
+    decimal parser accepts is exactly the decimal syntax of ``NUMBER_PATTERN``,
+    so a character check replaces the pattern match on this hot path.
+    """
     t = trim_ws(_col(c))
-    return F.coalesce(
-        F.when(t.rlike(NUMBER_PATTERN), t.try_cast(dtype)),
-        F.lit(0).cast(dtype),
-    )
+    plain = F.translate(t, "0123456789+-.eE", "") == F.lit("")
+    return F.coalesce(F.when(plain, t.try_cast(dtype)), F.lit(0).cast(dtype))
 
 
 def header_names(header_text: Column | str) -> Column:

@@ -137,10 +137,16 @@ def fact_freshness(current: CurrentTables) -> DataFrame:
     return parts
 
 
-@F.pandas_udf(T.StringType())
-def nfkc(values: pd.Series) -> pd.Series:
-    """Unicode NFKC normalization (full-width forms to ASCII, compatibility characters folded)."""
-    return values.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
+def nfkc(c):
+    """Unicode NFKC normalization (full-width forms to ASCII, compatibility characters folded).
+
+    An Arrow-batched pandas UDF; the function is built here so that Python
+    workers receive it by value and need only the standard library.
+    """
+    def normalize(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
+
+    return F.pandas_udf(normalize, T.StringType())(c)
 
 
 def product_name_variants(current_sales: DataFrame, current_damage: DataFrame) -> DataFrame:

@@ -74,12 +74,16 @@ def export_headers(export_file: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no); repeated lines are identical copies."""
-    return lines.dropDuplicates(["file_id", "line_no"])
+    """One row per (file_id, line_no).
+
+    Rows sharing (file_id, line_no) are identical copies, so a distinct over
+    all columns is the same de-duplication and runs as a hash aggregation.
+    """
+    return lines.distinct()
 
 
-def conform_revenue(lines: DataFrame) -> DataFrame:
-    return distinct_lines(lines).select(
+def conform_revenue(lines: DataFrame, dedupe: bool = True) -> DataFrame:
+    return (distinct_lines(lines) if dedupe else lines).select(
         "file_id", "line_no",
         parse_day("date_text").alias("day"),
         clean_text("date_text").alias("date_text"),
@@ -91,15 +95,16 @@ def conform_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_file(lines: DataFrame, headers: DataFrame, *extra: str) -> DataFrame:
+def _with_file(lines: DataFrame, headers: DataFrame, *extra: str, dedupe: bool = True) -> DataFrame:
     cols = ["file_id", "exported_at", *extra]
-    return distinct_lines(lines).join(headers.select(*cols), "file_id")
+    return (distinct_lines(lines) if dedupe else lines).join(headers.select(*cols), "file_id")
 
 
-def conform_unit_sales(lines: DataFrame, export_file: DataFrame) -> tuple[DataFrame, DataFrame]:
+def conform_unit_sales(lines: DataFrame, export_file: DataFrame,
+                       dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed sales rows (with exported_at) and the quarantined lines of incomplete files."""
     headers = export_headers(export_file)
-    joined = _with_file(lines, headers, "department", "missing", "has_cost")
+    joined = _with_file(lines, headers, "department", "missing", "has_cost", dedupe=dedupe)
     ok = joined.where(F.size("missing") == 0)
     sales = ok.select(
         "file_id", "line_no", "department",
@@ -119,9 +124,9 @@ def conform_unit_sales(lines: DataFrame, export_file: DataFrame) -> tuple[DataFr
     return sales, quarantine
 
 
-def conform_damage(lines: DataFrame, export_file: DataFrame) -> DataFrame:
+def conform_damage(lines: DataFrame, export_file: DataFrame, dedupe: bool = True) -> DataFrame:
     headers = export_headers(export_file)
-    joined = _with_file(lines, headers, "department")
+    joined = _with_file(lines, headers, "department", dedupe=dedupe)
     return joined.select(
         "file_id", "line_no", "department",
         parse_day("date_text").alias("day"),

@@ -62,9 +62,24 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-spread a line scan that has fewer splits than the cluster has cores.
+
+    A large export table has many files and row groups and is left alone; a
+    table stored as one row group would otherwise be cleaned by a single task.
+    Hashing on (file_id, line_no) puts the copies of a line together, so the
+    de-duplication that follows needs no second shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores, "file_id", "line_no")
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table under ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return df if name == "export_file" else spread(df)
 
 
 class ExportTables:
