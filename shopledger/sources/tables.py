@@ -76,21 +76,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, spread_lines: bool = True) -> DataFrame:
     """Read one raw table under ``root`` with its declared schema."""
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-    return df if name == "export_file" else spread(df)
+    return df if name == "export_file" or not spread_lines else spread(df)
 
 
 class ExportTables:
     """The five raw tables of one export root, read lazily."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, spread_lines: bool = True):
         self.spark = spark
         self.root = root
+        self.spread_lines = spread_lines
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return read_table(self.spark, self.root, name, self.spread_lines)
 
     @property
     def export_file(self) -> DataFrame:

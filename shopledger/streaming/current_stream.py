@@ -1,31 +1,29 @@
 """Keep a current table up to date while export lines stream in.
 
-Lines arrive in any order and any number of times.  A stateful operator keyed
-by the business key holds, per key, the latest export seen (exported_at, then
-file_id) and that file's lines by line number, so
+Lines arrive in any order and any number of times, and a re-export may come
+long after the file it restates.  Spark's own state store does the work:
 
-* a line delivered twice replaces itself and counts once,
-* a re-export replaces earlier files' lines of its keys whenever it arrives,
-* no line is ever dropped for lateness (there is no watermark).
+* summed facts drop repeated lines by (file_id, line_no) and sum the lines per
+  (business key, file) in a streaming aggregation;
+* traffic keeps, per key, the line with the largest (exported_at, file_id,
+  line_no) as a streaming maximum.
 
-Each micro-batch emits the changed keys; ``foreachBatch`` writes them under
+There is no watermark, so no line is ever dropped for lateness.  Each
+micro-batch emits the changed rows; ``foreachBatch`` writes them under
 ``batch_id=N`` of an append-only changelog, overwriting that folder when Spark
-replays a batch after a failure.  The state lives in the query checkpoint, so a
-restart resumes exactly after the last committed batch.  The current table is
-the newest changelog row of each key.
+replays a batch after a failure.  State and progress live in the query
+checkpoint, so a restart resumes after the last committed batch without losing
+or repeating lines.  Reading the current table takes the newest changelog row
+per (key, file) and then the latest file per key.
 """
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopledger.plans import ingest
 from shopledger.plans.current import (
@@ -34,7 +32,6 @@ from shopledger.plans.current import (
 
 SUM_TYPE = T.DecimalType(28, 6)
 MEASURE_TYPE = T.DecimalType(18, 6)
-_SIX = Decimal("0.000001")
 
 
 @dataclass(frozen=True)
@@ -67,52 +64,6 @@ def output_schema(fact: Fact) -> T.StructType:
     return T.StructType(fields)
 
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("exported_micros", T.LongType()),
-    T.StructField("file_id", T.LongType()),
-    T.StructField("lines", T.StringType()),
-])
-
-
-def _updater(fact: Fact):
-    """The per-key state update: keep the latest file's lines, emit the key's current row.
-
-    The closure captures only plain values, so Python workers can run it
-    without importing this package.
-    """
-    measures = list(fact.measures)
-    key_names = list(fact.key)
-    summed = fact.summed
-    six = _SIX
-
-    def update(key, batches, state):
-        if state.exists:
-            best_ex, best_file, lines_json = state.get
-            lines = json.loads(lines_json)
-        else:
-            best_ex, best_file, lines = None, None, {}
-        for pdf in batches:
-            cols = pdf[["exported_micros", "file_id", "line_no", *measures]]
-            for ex, fid, line_no, *vals in cols.itertuples(index=False, name=None):
-                rank = (int(ex), int(fid))
-                if best_ex is None or rank > (best_ex, best_file):
-                    best_ex, best_file, lines = rank[0], rank[1], {}
-                if rank == (best_ex, best_file):
-                    lines[str(int(line_no))] = [str(v) for v in vals]
-        state.update((best_ex, best_file, json.dumps(lines)))
-        if summed:
-            values = [sum((Decimal(v[i]) for v in lines.values()), Decimal(0)).quantize(six)
-                      for i in range(len(measures))]
-        else:
-            values = [Decimal(v) for v in lines[max(lines, key=int)]]
-        row = {k: [key[i]] for i, k in enumerate(key_names)}
-        row.update({m: [values[i]] for i, m in enumerate(measures)})
-        row.update({"file_id": [best_file], "exported_micros": [best_ex], "lines": [len(lines)]})
-        yield pd.DataFrame(row)
-
-    return update
-
-
 def conformed_stream(fact: Fact, lines: DataFrame, export_file: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Typed rows of a line stream (and, for sales, its quarantined lines)."""
     quarantine = None
@@ -128,11 +79,23 @@ def conformed_stream(fact: Fact, lines: DataFrame, export_file: DataFrame) -> tu
     return rows.withColumn("exported_micros", micros), quarantine
 
 
-def current_updates(fact: Fact, rows: DataFrame) -> DataFrame:
-    """Streaming changed-key rows of the current table."""
-    cols = [*fact.key, "exported_micros", "file_id", "line_no", *fact.measures]
-    return rows.select(*cols).groupBy(*fact.key).applyInPandasWithState(
-        _updater(fact), output_schema(fact), STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def current_candidates(fact: Fact, rows: DataFrame) -> DataFrame:
+    """Streaming changed candidate rows, computed by Spark's own state store.
+
+    Summed facts: repeated lines are dropped by (file_id, line_no) and the
+    lines are summed per (key, file) by a streaming aggregation.  Traffic: the
+    latest line per key is a streaming max over (exported_at, file_id, line_no).
+    """
+    if fact.summed:
+        return (rows.dropDuplicates(["file_id", "line_no"])
+                .groupBy(*fact.key, "file_id", "exported_micros")
+                .agg(*[F.sum(m).cast(SUM_TYPE).alias(m) for m in fact.measures],
+                     F.count(F.lit(1)).alias("lines")))
+    fields = ["exported_micros", "file_id", "line_no", *fact.measures]
+    best = rows.groupBy(*fact.key).agg(F.max(F.struct(*fields)).alias("w"))
+    return best.select(*fact.key, *[F.col(f"w.{m}").alias(m) for m in fact.measures],
+                       F.col("w.file_id").alias("file_id"), F.col("w.exported_micros").alias("exported_micros"),
+                       F.lit(1).cast("bigint").alias("lines"))
 
 
 def _batch_writer(path: str):
@@ -150,7 +113,7 @@ def start_current_stream(fact_name: str, lines: DataFrame, export_file: DataFram
         rows = rows.drop("missing")
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     queries = [
-        current_updates(fact, rows).writeStream.outputMode("update").foreachBatch(_batch_writer(changelog))
+        current_candidates(fact, rows).writeStream.outputMode("update").foreachBatch(_batch_writer(changelog))
         .option("checkpointLocation", f"{checkpoint}/current").trigger(**trigger).start()
     ]
     if bad is not None and quarantine:
@@ -160,11 +123,16 @@ def start_current_stream(fact_name: str, lines: DataFrame, export_file: DataFram
 
 
 def read_current(spark: SparkSession, fact_name: str, changelog: str) -> DataFrame:
-    """The current table: the newest changelog row of each key."""
+    """The current table: per key, the latest file over the newest candidate rows."""
     fact = FACTS[fact_name]
-    log = spark.read.schema(output_schema(fact).add("batch_id", T.LongType())).parquet(changelog)
+    schema = output_schema(fact).add("batch_id", T.LongType())
+    log = spark.read.schema(schema).parquet(changelog)
+    unit = [*fact.key, "file_id"] if fact.summed else list(fact.key)
     fields = ["batch_id", *fact.measures, "file_id", "exported_micros", "lines"]
-    best = log.groupBy(*fact.key).agg(F.max(F.struct(*fields)).alias("w"))
+    newest = log.groupBy(*unit).agg(F.max(F.struct(*fields)).alias("w")).select(
+        *fact.key, *[F.col(f"w.{f}").alias(f) for f in fields if f != "batch_id"])
+    rank = ["exported_micros", "file_id", *fact.measures, "lines"]
+    best = newest.groupBy(*fact.key).agg(F.max(F.struct(*rank)).alias("w"))
     out = best.select(*fact.key, *[F.col(f"w.{m}").alias(m) for m in fact.measures],
                       F.col("w.file_id").alias("file_id"),
                       F.timestamp_micros(F.col("w.exported_micros")).cast("timestamp_ntz").alias("exported_at"),
