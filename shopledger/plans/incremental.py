@@ -157,3 +157,18 @@ def incremental_export_load(spark: SparkSession, root: str, state: str, period:
     loader = ExportLoader(spark, root, state, period)
     loader.run(max_loads)
     return loader.file_status()
+
+
+# -------------------------------------------------------- reference SQL
+
+INCREMENTAL_EXPORT_LOAD_SQL = f"""WITH {ingest.HEADERS_CTE},
+lines AS (
+  SELECT DISTINCT 'revenue' AS kind, file_id, line_no FROM revenue_line
+  UNION SELECT DISTINCT 'sales', file_id, line_no FROM unit_sale_line
+  UNION SELECT DISTINCT 'damage', file_id, line_no FROM damage_line
+  UNION SELECT DISTINCT 'traffic', file_id, line_no FROM traffic_line),
+counts AS (SELECT kind, file_id, count(*) AS n FROM lines GROUP BY ALL)
+SELECT c.file_id, c.kind, c.exported_at,
+       CASE WHEN c.kind = 'sales' AND len(c.missing) > 0 THEN 'quarantined' ELSE 'loaded' END AS status,
+       CAST(CASE WHEN c.kind = 'sales' AND len(c.missing) > 0 THEN 0 ELSE coalesce(n, 0) END AS BIGINT) AS lines
+FROM checked c LEFT JOIN counts n ON c.file_id = n.file_id AND c.kind = n.kind"""
