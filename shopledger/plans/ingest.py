@@ -212,6 +212,31 @@ def write_curated(df: DataFrame, path: str, partition_by: list[str], mode: str =
     df.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
+def store_curated_facts(spark, root: str, out: str) -> dict[str, str]:
+    """Write the four conformed facts (and the quarantine) under ``out``.
+
+    Revenue is partitioned by month of day, sales by department and year,
+    damage and traffic by department and month; quarantined sales lines are
+    written aside with their file and missing names.  Returns the paths.
+    """
+    t = ExportTables(spark, root)
+    sales, quarantine = conform_unit_sales(t.unit_sale_line, t.export_file)
+    plan = {
+        "revenue": (curated_revenue(conform_revenue(t.revenue_line).select(*REVENUE_COLUMNS)), ["month"]),
+        "sales": (curated_by_department_year(sales.select(*SALES_COLUMNS)), ["department", "year"]),
+        "damage": (curated_by_department_month(conform_damage(t.damage_line, t.export_file).select(*DAMAGE_COLUMNS)),
+                   ["department", "month"]),
+        "traffic": (curated_by_department_month(conform_traffic(t.traffic_line, t.export_file)
+                                                .select(*TRAFFIC_COLUMNS)), ["department", "month"]),
+        "sales_quarantine": (quarantine, []),
+    }
+    paths = {}
+    for name, (df, parts) in plan.items():
+        paths[name] = f"{out}/{name}"
+        write_curated(df, paths[name], parts)
+    return paths
+
+
 def curated_revenue(df: DataFrame) -> DataFrame:
     """Revenue rows with the month partition column (first day of the day's month)."""
     return df.withColumn("month", F.trunc("day", "month"))

@@ -168,6 +168,11 @@ def department_sales_slice(current_sales: DataFrame, current_damage: DataFrame,
     return s.unionByName(d)
 
 
+def damage_month_pivot(current_damage: DataFrame) -> DataFrame:
+    from shopledger.plans.damage import damage_month_pivot as pivot
+    return pivot(current_damage)
+
+
 def sales_board_tables(current_sales: DataFrame, current_damage: DataFrame,
                        days: int = BOARD_DAYS, shift_days: int = 365, k: int = 15) -> dict[str, DataFrame]:
     """The sales board's default view per department: its last ``days`` calendar days."""
@@ -212,6 +217,10 @@ def sales_board_tables(current_sales: DataFrame, current_damage: DataFrame,
         "damage": (valid_days(current_damage).join(ranges, "department")
                    .where(F.col("day").between(F.trunc("start_day", "month"), F.last_day("end_day")))
                    .groupBy("department", "platform").agg(dsum(F.abs("quantity"), "damage_units"))),
+        "damage_months": damage_month_pivot(
+            valid_days(current_damage).join(ranges, "department")
+            .where(F.col("day").between(F.trunc("start_day", "month"), F.last_day("end_day")))
+            .drop("start_day", "end_day")),
     }
 
 

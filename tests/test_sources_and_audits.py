@@ -51,3 +51,15 @@ def test_range_filter_reaches_the_scan(spark, scratch, small_root):
     df = spark.read.parquet(path).where(F.col("day").between(F.lit(dt.date(2026, 5, 13)), F.lit(dt.date(2026, 6, 20))))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(day), GreaterThanOrEqual(day" in plan
+
+
+def test_curated_facts_round_trip(spark, scratch, small_root):
+    from shopledger.plans import ingest
+    paths = ingest.store_curated_facts(spark, small_root, scratch)
+    back = spark.read.parquet(paths["sales"])
+    assert set(back.columns) >= {"department", "year", "day", "quantity"}
+    direct = ingest.ingest_unit_sales_exports(spark, small_root)
+    assert back.drop("year").select(*direct.columns).exceptAll(direct).count() == 0
+    assert back.count() == direct.count()
+    rev = spark.read.parquet(paths["revenue"])
+    assert rev.count() == ingest.ingest_revenue_exports(spark, small_root).count()
