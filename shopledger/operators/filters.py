@@ -81,7 +81,12 @@ def latest_day_rows(df: DataFrame, column: str = "day") -> DataFrame:
 def trailing_ranges(daily: DataFrame, days: int, by: Sequence[str] = ("department",),
                     column: str = "day") -> DataFrame:
     """Per group: the last ``days`` calendar days ending at its latest valid day,
-    clamped to its earliest day.  Input should already be aggregated per day."""
+    clamped to its earliest day.  Input should already be aggregated per day.
+
+    The result has one row per group of a small dimension (departments);
+    adaptive execution broadcasts it by its measured size when it is joined
+    to day-level rows, and the day-level side is reused from the same shuffle.
+    """
     return (
         daily.where(F.col(column).isNotNull())
         .groupBy(*by)

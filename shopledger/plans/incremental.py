@@ -5,8 +5,10 @@ month by default).  A load writes, for every fact, the per-(key, file)
 candidate rows of its files under ``<state>/<fact>/load=<id>``, the lines of
 quarantined sales files under ``<state>/quarantine/load=<id>``, and finally one
 record per file under ``<state>/loads/load=<id>``.  That record is the commit:
-candidates of a load without it are ignored and rewritten on the next run, and
-loads with it are never taken again.  A current table is the latest file per
+candidates of a load without it are ignored and the load is taken again on the
+next run (appending candidates identical to the earlier ones, which the latest-file
+choice cannot tell apart); loads with a record are never taken again.  Nothing
+is ever deleted or overwritten.  A current table is the latest file per
 key over the committed candidates, so loading files in several runs, or the
 same file twice, gives the same table as one load of everything.
 """
@@ -94,15 +96,15 @@ class ExportLoader:
                 rows = ingest.with_file_time(ingest.conform_revenue(lines), files)
             elif kind == "sales":
                 rows, bad = ingest.conform_unit_sales(lines, files)
-                bad.write.mode("overwrite").parquet(f"{self.state}/quarantine/load={load_id}")
+                bad.write.mode("append").parquet(f"{self.state}/quarantine/load={load_id}")
             elif kind == "damage":
                 rows = ingest.conform_damage(lines, files)
             else:
                 traffic_candidates(ingest.conform_traffic(lines, files, dedupe=False)).write.mode(
-                    "overwrite").parquet(out)
+                    "append").parquet(out)
                 continue
             key, measures = SUMMED[kind]
-            per_file_sums(rows, key, measures).write.mode("overwrite").parquet(out)
+            per_file_sums(rows, key, measures).write.mode("append").parquet(out)
         self._record(load_id, files, lines_by_kind)
 
     def _record(self, load_id: str, files: DataFrame, lines_by_kind: dict[str, DataFrame]) -> None:
@@ -118,7 +120,7 @@ class ExportLoader:
             F.when(quarantined, F.lit("quarantined")).otherwise(F.lit("loaded")).alias("status"),
             F.when(quarantined, F.lit(0)).otherwise(F.coalesce("n", F.lit(0))).cast("bigint").alias("lines"),
         )
-        record.write.mode("overwrite").parquet(f"{self.state}/loads/load={load_id}")
+        record.write.mode("append").parquet(f"{self.state}/loads/load={load_id}")
 
     def run(self, max_loads: int | None = None) -> DataFrame:
         """Load pending periods in order (at most ``max_loads``); returns the load log."""
@@ -147,8 +149,9 @@ class ExportLoader:
         return resolve_latest_file(cand, key, measures)
 
     def file_status(self) -> DataFrame:
+        """One row per recorded file (a load retried after a failure may record it twice)."""
         log = self.load_log()
-        return log.select("file_id", "kind", "exported_at", "status", "lines")
+        return log.select("file_id", "kind", "exported_at", "status", "lines").dropDuplicates(["file_id"])
 
 
 def incremental_export_load(spark: SparkSession, root: str, state: str, period: str = "month",

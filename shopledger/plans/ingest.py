@@ -207,7 +207,7 @@ def ingest_traffic_exports(spark, root: str) -> DataFrame:
     return conform_traffic(t.traffic_line, t.export_file).select(*TRAFFIC_COLUMNS)
 
 
-def write_curated(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite") -> None:
+def write_curated(df: DataFrame, path: str, partition_by: list[str], mode: str = "errorifexists") -> None:
     """Store a conformed fact as Parquet partitioned by the given derived columns."""
     df.write.mode(mode).partitionBy(*partition_by).parquet(path)
 

@@ -176,7 +176,9 @@ def damage_month_pivot(current_damage: DataFrame) -> DataFrame:
 def sales_board_tables(current_sales: DataFrame, current_damage: DataFrame,
                        days: int = BOARD_DAYS, shift_days: int = 365, k: int = 15) -> dict[str, DataFrame]:
     """The sales board's default view per department: its last ``days`` calendar days."""
-    daily_all = sales_daily(current_sales)
+    per_product = valid_days(current_sales).groupBy("department", "day", "product").agg(
+        dsum("quantity"), dsum("cost"))
+    daily_all = per_product.groupBy("department", "day").agg(dsum("quantity"), dsum("cost"))
     ranges = trailing_ranges(daily_all, days)
     in_view = daily_all.join(ranges, "department")
     zero = F.lit(0).cast(SUM_TYPE)
@@ -185,7 +187,7 @@ def sales_board_tables(current_sales: DataFrame, current_damage: DataFrame,
     pri = in_view.where(_in_range(shift=shift_days)).select(
         "department", zero.alias("quantity"), zero.alias("cost"), F.col("quantity").alias("prior_quantity"),
         zero.alias("damage_units"), F.lit(None).cast("bigint").alias("products"))
-    prod = (valid_days(current_sales).select("department", "day", "product").distinct()
+    prod = (per_product.select("department", "day", "product")
             .join(ranges, "department").where(_in_range())
             .groupBy("department").agg(F.count_distinct("product").cast("bigint").alias("products"))
             .select("department", zero.alias("quantity"), zero.alias("cost"), zero.alias("prior_quantity"),

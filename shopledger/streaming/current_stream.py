@@ -10,8 +10,8 @@ long after the file it restates.  Spark's own state store does the work:
 
 There is no watermark, so no line is ever dropped for lateness.  Each
 micro-batch emits the changed rows; ``foreachBatch`` writes them under
-``batch_id=N`` of an append-only changelog, overwriting that folder when Spark
-replays a batch after a failure.  State and progress live in the query
+``batch_id=N`` of an append-only changelog; a batch Spark replays after a
+failure appends the same rows again, which the newest-row choice ignores.  State and progress live in the query
 checkpoint, so a restart resumes after the last committed batch without losing
 or repeating lines.  Reading the current table takes the newest changelog row
 per (key, file) and then the latest file per key.
@@ -100,7 +100,7 @@ def current_candidates(fact: Fact, rows: DataFrame) -> DataFrame:
 
 def _batch_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
     return write
 
 
