@@ -59,7 +59,7 @@ def _key_fields(fact: Fact) -> list[T.StructField]:
 def output_schema(fact: Fact) -> T.StructType:
     mtype = SUM_TYPE if fact.summed else MEASURE_TYPE
     fields = _key_fields(fact) + [T.StructField(m, mtype) for m in fact.measures]
-    fields += [T.StructField("file_id", T.LongType()), T.StructField("exported_micros", T.LongType()),
+    fields += [T.StructField("file_id", T.LongType()), T.StructField("exported_at", T.TimestampNTZType()),
                T.StructField("lines", T.LongType())]
     return T.StructType(fields)
 
@@ -75,8 +75,7 @@ def conformed_stream(fact: Fact, lines: DataFrame, export_file: DataFrame) -> tu
         rows = ingest.conform_damage(lines, export_file, dedupe=False)
     else:
         rows = ingest.conform_traffic(lines, export_file, dedupe=False)
-    micros = F.unix_micros(F.col("exported_at").cast("timestamp"))
-    return rows.withColumn("exported_micros", micros), quarantine
+    return rows, quarantine
 
 
 def current_candidates(fact: Fact, rows: DataFrame) -> DataFrame:
@@ -88,13 +87,13 @@ def current_candidates(fact: Fact, rows: DataFrame) -> DataFrame:
     """
     if fact.summed:
         return (rows.dropDuplicates(["file_id", "line_no"])
-                .groupBy(*fact.key, "file_id", "exported_micros")
+                .groupBy(*fact.key, "file_id", "exported_at")
                 .agg(*[F.sum(m).cast(SUM_TYPE).alias(m) for m in fact.measures],
                      F.count(F.lit(1)).alias("lines")))
-    fields = ["exported_micros", "file_id", "line_no", *fact.measures]
+    fields = ["exported_at", "file_id", "line_no", *fact.measures]
     best = rows.groupBy(*fact.key).agg(F.max(F.struct(*fields)).alias("w"))
     return best.select(*fact.key, *[F.col(f"w.{m}").alias(m) for m in fact.measures],
-                       F.col("w.file_id").alias("file_id"), F.col("w.exported_micros").alias("exported_micros"),
+                       F.col("w.file_id").alias("file_id"), F.col("w.exported_at").alias("exported_at"),
                        F.lit(1).cast("bigint").alias("lines"))
 
 
@@ -128,13 +127,13 @@ def read_current(spark: SparkSession, fact_name: str, changelog: str) -> DataFra
     schema = output_schema(fact).add("batch_id", T.LongType())
     log = spark.read.schema(schema).parquet(changelog)
     unit = [*fact.key, "file_id"] if fact.summed else list(fact.key)
-    fields = ["batch_id", *fact.measures, "file_id", "exported_micros", "lines"]
+    fields = ["batch_id", *fact.measures, "file_id", "exported_at", "lines"]
     newest = log.groupBy(*unit).agg(F.max(F.struct(*fields)).alias("w")).select(
         *fact.key, *[F.col(f"w.{f}").alias(f) for f in fields if f != "batch_id"])
-    rank = ["exported_micros", "file_id", *fact.measures, "lines"]
+    rank = ["exported_at", "file_id", *fact.measures, "lines"]
     best = newest.groupBy(*fact.key).agg(F.max(F.struct(*rank)).alias("w"))
     out = best.select(*fact.key, *[F.col(f"w.{m}").alias(m) for m in fact.measures],
                       F.col("w.file_id").alias("file_id"),
-                      F.timestamp_micros(F.col("w.exported_micros")).cast("timestamp_ntz").alias("exported_at"),
+                      F.col("w.exported_at").alias("exported_at"),
                       F.col("w.lines").alias("lines"))
     return out if fact.summed else out.drop("lines")
