@@ -17,7 +17,7 @@ from shopledger.operators.topk import top_k
 from shopledger.plans import duckdb_rules as q
 from shopledger.plans import ingest
 from shopledger.plans.current import (
-    CURRENT_DAMAGE_BODY, CURRENT_REVENUE_CTE, CURRENT_SALES_BODY, CURRENT_SALES_CTE, CURRENT_TRAFFIC_CTE,
+    CURRENT_DAMAGE_BODY, CURRENT_REVENUE_CTE, CURRENT_SALES_BODY, CURRENT_TRAFFIC_CTE,
     SALES_KEY, CurrentTables, per_file_sums,
 )
 from shopledger.sources.tables import ExportTables

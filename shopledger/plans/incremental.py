@@ -22,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 from shopledger.plans import ingest
 from shopledger.plans.current import (
-    DAMAGE_KEY, REVENUE_KEY, SALES_KEY, TRAFFIC_KEY, per_file_sums, resolve_latest_file, resolve_latest_line,
+    DAMAGE_KEY, REVENUE_KEY, SALES_KEY, per_file_sums, resolve_latest_file, resolve_latest_line,
     traffic_candidates,
 )
 from shopledger.sources.tables import ExportTables

@@ -27,6 +27,7 @@ PAIRS = [
     (revenue.campaign_daily_vs_target_job, revenue.CAMPAIGN_DAILY_VS_TARGET_SQL),
     (revenue.revenue_department_share_job, revenue.REVENUE_DEPARTMENT_SHARE_SQL),
     (revenue.revenue_department_platform_job, revenue.REVENUE_DEPARTMENT_PLATFORM_SQL),
+    (revenue.revenue_department_platform_pivot_job, revenue.REVENUE_DEPARTMENT_PLATFORM_PIVOT_SQL),
     (revenue.revenue_latest_day_detail_job, revenue.REVENUE_LATEST_DAY_DETAIL_SQL),
     (revenue.revenue_detail_run_spans_job, revenue.REVENUE_DETAIL_RUN_SPANS_SQL),
     (revenue.campaign_revenue_yoy_job, revenue.CAMPAIGN_REVENUE_YOY_SQL),
