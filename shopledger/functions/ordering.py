@@ -30,3 +30,20 @@ def business_rank(c: Column | str, order: Sequence[str]) -> Column:
 def business_sort_keys(c: str, order: Sequence[str]) -> list[Column]:
     """Sort keys placing listed values first, the rest by code point."""
     return [business_rank(c, order), F.col(c)]
+
+
+# Output order of each fact's rows: valid days first, ascending, then these keys.
+FACT_ORDER = {
+    "revenue": ("department", "platform_rank", "platform", "sub_platform"),
+    "sales": ("platform", "sub_platform", "product"),
+    "damage": ("platform", "sub_platform", "product"),
+    "traffic": ("department", "product", "channel"),
+}
+
+
+def sort_facts(df, fact: str):
+    """Sort a fact for output: day ascending with invalid days last, then the fact's keys."""
+    keys = []
+    for k in FACT_ORDER[fact]:
+        keys.append(business_rank("platform", PLATFORM_ORDER) if k == "platform_rank" else F.col(k))
+    return df.orderBy(F.col("day").asc_nulls_last(), *keys)

@@ -99,3 +99,19 @@ def trailing_ranges(daily: DataFrame, days: int, by: Sequence[str] = ("departmen
 def filter_product_level(df: DataFrame, product: str = "all") -> DataFrame:
     """Store rows (``all``) or one product's rows, never both summed together."""
     return df.where(F.col("product") == product)
+
+
+def filter_revenue(df: DataFrame, start: DayLike | None = None, end: DayLike | None = None,
+                   departments: Sequence[str] | None = None, platforms: Sequence[str] | None = None) -> DataFrame:
+    """The revenue board's filter: a day range, and chosen members or else all non-blank ones."""
+    df = filter_date_range(df, start, end) if start is not None and end is not None else df
+    df = df.where(F.col("department") != "") if not departments else df.where(F.col("department").isin(list(departments)))
+    return df.where(F.col("platform") != "") if not platforms else df.where(F.col("platform").isin(list(platforms)))
+
+
+def cascading_members(df: DataFrame, start: DayLike, end: DayLike, platform: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Platforms active in the range, and the sub-platforms active under ``platform`` (all when None)."""
+    rows = filter_date_range(df, start, end)
+    platforms = rows.select("platform").distinct()
+    subs = (rows.where(F.col("platform") == platform) if platform else rows).select("platform", "sub_platform").distinct()
+    return platforms, subs

@@ -63,3 +63,22 @@ def test_curated_facts_round_trip(spark, scratch, small_root):
     assert back.count() == direct.count()
     rev = spark.read.parquet(paths["revenue"])
     assert rev.count() == ingest.ingest_revenue_exports(spark, small_root).count()
+
+
+def test_revenue_filter_and_cascade(spark):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from shopledger.functions.ordering import sort_facts
+    from shopledger.operators.filters import cascading_members, filter_revenue
+    d = dt.date(2026, 6, 1)
+    df = spark.createDataFrame([(d, "常温", "天猫", "a", 1), (d, "", "天猫", "b", 2), (d, "常温", "", "c", 3),
+                                (None, "常温", "京东", "d", 4), (d, "常温", "新平台", "e", 5)],
+                               "day date, department string, platform string, sub_platform string, amount int")
+    assert filter_revenue(df, d, d).count() == 2
+    assert filter_revenue(df, d, d, platforms=["天猫"]).count() == 1
+    assert filter_revenue(df, d, d, platforms=[""]).count() == 1
+    platforms, subs = cascading_members(df, d, d, "天猫")
+    assert {r[0] for r in platforms.collect()} == {"天猫", "", "新平台"}
+    assert {r.sub_platform for r in subs.collect()} == {"a", "b"}
+    order = [r.sub_platform for r in sort_facts(df, "revenue").collect()]
+    assert order == ["b", "a", "c", "e", "d"]
