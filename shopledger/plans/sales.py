@@ -20,6 +20,7 @@ from shopledger.operators.topk import top_k
 from shopledger.operators.windows import position, trailing_sum
 from shopledger.plans import duckdb_rules as q
 from shopledger.plans.current import CURRENT_SALES_AND_DAMAGE_CTE, CURRENT_SALES_CTE, CurrentTables
+from shopledger.plans.damage import damage_month_pivot
 
 SUM_TYPE = "decimal(28,6)"
 BOARD_DAYS = 7
@@ -168,11 +169,6 @@ def department_sales_slice(current_sales: DataFrame, current_damage: DataFrame,
     return s.unionByName(d)
 
 
-def damage_month_pivot(current_damage: DataFrame) -> DataFrame:
-    from shopledger.plans.damage import damage_month_pivot as pivot
-    return pivot(current_damage)
-
-
 def sales_board_tables(current_sales: DataFrame, current_damage: DataFrame,
                        days: int = BOARD_DAYS, shift_days: int = 365, k: int = 15) -> dict[str, DataFrame]:
     """The sales board's default view per department: its last ``days`` calendar days."""

@@ -188,3 +188,27 @@ def test_unknown_department_is_an_error(spark):
     rows = _sales_rows(spark, [("常温", dt.date(2026, 5, 1), "天猫", "s", "a", D(1), D(1))])
     with pytest.raises(ValueError):
         sales.department_sales_slice(rows, rows.drop("cost"), "不存在", 2026)
+
+
+def test_export_text_formats(spark):
+    detail = spark.createDataFrame([
+        ("常温", dt.date(2026, 5, 13), "天猫", "s", "a", D(1234), D("1234.5"), D(0), D("-1234.5"), D(1234)),
+        ("常温", dt.date(2026, 5, 14), "天猫", "s", "b", D(0), D(0), D(5), D(0), D(-5)),
+        ("常温", dt.date(2026, 5, 15), "天猫", "s", "c", D(7), D(0), D(7), D(0), D(0)),
+    ], "department string, day date, platform string, sub_platform string, product string, quantity decimal(28,0),"
+       " cost decimal(28,2), prior_quantity decimal(28,0), prior_cost decimal(28,2), quantity_change decimal(29,0)")
+    out = {r.product: r for r in yoy.yoy_detail_export(detail).collect()}
+    a, b, c = out["a"], out["b"], out["c"]
+    assert (a.day_label, a.quantity_text, a.cost_text, a.prior_cost_text, a.change_text) == (
+        "2026-05-13", "1,234", "¥1,234.50", "¥-1,234.50", "+1,234")
+    assert (b.change_text, b.prior_quantity_text) == ("-5", "5")
+    assert c.change_text == "0"
+
+
+def test_conform_columns_requires_columns(spark):
+    from shopledger.sources.csv_exports import conform_columns
+    df = spark.createDataFrame([("1", "2")], "`平台` string, `销售数量` string")
+    with pytest.raises(ValueError):
+        conform_columns(df, {"平台": "platform", "销售数量": "quantity"}, ("platform", "product"), ())
+    ok = conform_columns(df, {"平台": "platform", "销售数量": "quantity"}, ("platform",), ("cost",))
+    assert ok.columns == ["platform", "quantity", "cost"]
