@@ -82,3 +82,27 @@ def test_revenue_filter_and_cascade(spark):
     assert {r.sub_platform for r in subs.collect()} == {"a", "b"}
     order = [r.sub_platform for r in sort_facts(df, "revenue").collect()]
     assert order == ["b", "a", "c", "e", "d"]
+
+
+def test_visitor_value_mismatch_brute_force(spark, small_root):
+    from shopledger.plans import traffic
+    cur = CurrentTables.of(spark, small_root).traffic()
+    expected = set()
+    for r in cur.collect():
+        recomputed = float(r.amount) / float(r.visitors) if r.visitors > 0 else 0.0
+        if abs(float(r.visitor_value) - recomputed) > 0.0001:
+            expected.add((r.shop, r.day, r.department, r.product, r.channel))
+    got = {(r.shop, r.day, r.department, r.product, r.channel) for r in traffic.visitor_value_mismatch(cur).collect()}
+    assert got == expected and got
+
+
+def test_damage_month_pivot_matches_grouped_sums(spark, small_root):
+    from pyspark.sql import functions as F
+    from shopledger.functions.ordering import PLATFORM_ORDER
+    from shopledger.plans import damage
+    cur = CurrentTables.of(spark, small_root).damage()
+    pv = damage.damage_month_pivot(cur)
+    assert pv.columns == ["department", "month", *PLATFORM_ORDER, "other"]
+    total_pivot = pv.select(sum(F.col(f"`{c}`") for c in [*PLATFORM_ORDER, "other"]).alias("t")).agg(F.sum("t")).first()[0]
+    total_rows = cur.where(F.col("day").isNotNull()).agg(F.sum(F.abs("quantity"))).first()[0]
+    assert total_pivot == total_rows
