@@ -31,8 +31,9 @@ def daily_sales_forecast(current: DataFrame, horizon: int = 14, level_days: int
     forecast = level × weekday factor × campaign factor, where
     level is the mean daily units of the last ``level_days`` non-campaign
     calendar days before the department's latest day; the weekday factor is the
-    mean on that weekday over the last ``pattern_days`` non-campaign days
-    divided by the overall mean there; the campaign factor, applied on campaign
+    department's mean on that weekday over the last ``pattern_days``
+    non-campaign days divided by its overall mean there (pooled over platforms,
+    which keeps sparse platforms from inventing weekday swings); the campaign factor, applied on campaign
     days only, is the last campaign's mean daily units over the mean of the
     equally long period before it.  Missing days count as 0 units.
     """
@@ -48,7 +49,8 @@ def daily_sales_forecast(current: DataFrame, horizon: int = 14, level_days: int
     hist = daily.join(calendar.select("department", "day", "dow", "recent"), ["department", "day"])
     sums = hist.groupBy("department", "platform").agg(
         F.sum("q").alias("s_all"), F.sum(F.when(F.col("recent"), F.col("q"))).alias("s_recent"))
-    dow_sums = hist.groupBy("department", "platform", "dow").agg(F.sum("q").alias("s_dow"))
+    dow_sums = hist.groupBy("department", "dow").agg(F.sum("q").alias("s_dow"))
+    dept_sums = hist.groupBy("department").agg(F.sum("q").alias("s_dept"))
 
     (m1, d1), (m2, d2) = window
     length = (_dt.date(2001, m2, d2) - _dt.date(2001, m1, d1)).days + 1
@@ -63,18 +65,19 @@ def daily_sales_forecast(current: DataFrame, horizon: int = 14, level_days: int
     series = (sums.join(n_all, "department").join(camp, ["department", "platform"], "left")
               .join(anchors, "department"))
     level = F.coalesce(F.col("s_recent").cast("double"), F.lit(0.0)) / F.greatest(F.col("n_recent"), F.lit(1))
-    overall = F.coalesce(F.col("s_all").cast("double"), F.lit(0.0)) / F.greatest(F.col("n_all"), F.lit(1))
     camp_factor = F.when(F.coalesce(F.col("s_b"), F.lit(0)) > 0,
                          F.col("s_c").cast("double") / F.col("s_b").cast("double")).otherwise(F.lit(1.0))
-    series = series.select("department", "platform", "anchor", level.alias("level"), overall.alias("overall"),
+    series = series.select("department", "platform", "anchor", level.alias("level"),
                            camp_factor.alias("campaign_factor"))
     days = series.select("*", F.explode(F.sequence(F.date_add("anchor", 1), F.date_add("anchor", horizon))).alias("day"))
     days = days.withColumn("dow", F.dayofweek("day"))
-    weekday = (dow_sums.join(n_dow, ["department", "dow"])
-               .select("department", "platform", "dow", (F.col("s_dow").cast("double") / F.col("n_dow")).alias("dow_mean")))
-    out = days.join(weekday, ["department", "platform", "dow"], "left")
-    factor = F.when(F.col("overall") > 0, F.coalesce(F.col("dow_mean"), F.lit(0.0)) / F.col("overall")).otherwise(
-        F.lit(1.0))
+    dept_mean = dept_sums.join(n_all, "department").select(
+        "department", (F.col("s_dept").cast("double") / F.greatest(F.col("n_all"), F.lit(1))).alias("dept_mean"))
+    weekday = (dow_sums.join(n_dow, ["department", "dow"]).join(dept_mean, "department")
+               .select("department", "dow", F.when(F.col("dept_mean") > 0, F.col("s_dow").cast("double") / F.col("n_dow")
+                                                   / F.col("dept_mean")).alias("dow_factor")))
+    out = days.join(weekday, ["department", "dow"], "left")
+    factor = F.coalesce(F.col("dow_factor"), F.lit(1.0))
     out = out.withColumn("weekday_factor", factor)
     applied = F.when(_in_window(F.col("day"), window), F.col("campaign_factor")).otherwise(F.lit(1.0))
     return out.select("department", "platform", "day",

@@ -71,3 +71,23 @@ def test_clusters_separate_two_shapes(spark):
     for r in out:
         groups.setdefault(r.cluster, set()).add(r.product[:2])
     assert sorted(map(sorted, groups.values())) == [["do"], ["up"]]
+
+
+def test_forecast_holds_up_on_held_out_days(spark, data_dir):
+    import os
+    for sf in ("sf0.001", "sf0.01"):
+        cur = CurrentTables.of(spark, os.path.join(data_dir, sf)).sales().where(F.col("day").isNotNull())
+        last = cur.agg(F.max("day")).first()[0]
+        cut = last - dt.timedelta(days=14)
+        hist = cur.where(F.col("day") <= cut)
+        fc = analytics.daily_sales_forecast(hist)
+        actual = cur.where(F.col("day") > cut).groupBy("department", "platform", "day").agg(
+            F.sum("quantity").cast("double").alias("a"))
+        flat = hist.where(F.col("day") > cut - dt.timedelta(days=28)).groupBy("department", "platform").agg(
+            (F.sum("quantity").cast("double") / 28).alias("flat"))
+        j = (fc.join(actual, ["department", "platform", "day"], "left")
+             .join(flat, ["department", "platform"], "left").fillna(0.0, ["a", "flat"]))
+        r = j.agg(F.sum(F.abs(F.col("forecast_quantity") - F.col("a"))).alias("fe"),
+                  F.sum(F.abs(F.col("flat") - F.col("a"))).alias("ne")).first()
+        assert fc.count() == 14 * fc.select("department", "platform").distinct().count()
+        assert r.fe <= 1.05 * r.ne
