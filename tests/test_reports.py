@@ -212,3 +212,12 @@ def test_conform_columns_requires_columns(spark):
         conform_columns(df, {"平台": "platform", "销售数量": "quantity"}, ("platform", "product"), ())
     ok = conform_columns(df, {"平台": "platform", "销售数量": "quantity"}, ("platform",), ("cost",))
     assert ok.columns == ["platform", "quantity", "cost"]
+
+
+def test_board_daily_average_divides_by_calendar_days(spark):
+    rows = spark.createDataFrame([
+        (dt.date(2026, 6, 1), "常温", "天猫", "s", D(60), D(0), 1, T0, 1),
+        (dt.date(2026, 6, 10), "常温", "京东", "s", D(40), D(0), 1, T0, 1),
+    ], REVENUE)
+    pivot = revenue.revenue_board_tables(rows)["pivot"].first()
+    assert pivot.total == D(100) and pivot.daily_average == pytest.approx(10.0)
