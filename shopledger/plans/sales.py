@@ -16,6 +16,7 @@ from shopledger.functions.ordering import DEPARTMENT_ORDER, PLATFORM_ORDER, busi
 from shopledger.functions.ratios import growth_pct
 from shopledger.operators.aggregates import dsum, share_of_total
 from shopledger.operators.filters import trailing_ranges, valid_days
+from shopledger.operators.periods import compare_sides
 from shopledger.operators.topk import top_k
 from shopledger.operators.windows import position, trailing_sum
 from shopledger.plans import duckdb_rules as q
@@ -206,9 +207,13 @@ def sales_board_tables(current_sales: DataFrame, current_damage: DataFrame,
         F.coalesce("prior_quantity", zero).alias("prior_quantity"),
     ).withColumn("yoy_growth_pct", growth_pct("quantity", "prior_quantity"))
     view_rows = valid_days(current_sales).join(ranges, "department").where(_in_range())
+    cur_daily = in_view.where(_in_range()).select("department", "day", "quantity", "cost")
+    prior_daily = in_view.where(_in_range(shift=shift_days)).select(
+        "department", F.date_add("day", shift_days).alias("day"), "quantity", "cost")
     return {
         "headline": headline,
-        "daily": in_view.where(_in_range()).select("department", "day", "quantity", "cost"),
+        "daily": cur_daily,
+        "yoy_daily": compare_sides(cur_daily, prior_daily, ["department", "day"], ["quantity", "cost"]),
         "platform": sales_by_platform(view_rows.drop("start_day", "end_day")),
         "top_products": top_products(view_rows.drop("start_day", "end_day"), k),
         "detail": sales_detail(view_rows.drop("start_day", "end_day")),

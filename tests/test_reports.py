@@ -221,3 +221,17 @@ def test_board_daily_average_divides_by_calendar_days(spark):
     ], REVENUE)
     pivot = revenue.revenue_board_tables(rows)["pivot"].first()
     assert pivot.total == D(100) and pivot.daily_average == pytest.approx(10.0)
+
+
+def test_sales_board_view_yoy_table(spark):
+    rows = [("常温", dt.date(2026, 5, 10) + dt.timedelta(days=i), "天猫", "s", "a", D(2), D(1)) for i in range(10)]
+    rows += [("常温", dt.date(2025, 5, 15), "天猫", "s", "a", D(9), D(1))]
+    cur = _sales_rows(spark, rows)
+    dmg = spark.createDataFrame([], "department string, day date, platform string, sub_platform string, "
+                                    "product string, quantity decimal(28,6)")
+    t = sales.sales_board_tables(cur, dmg)
+    head = t["headline"].first()
+    assert (head.start_day, head.end_day, head.quantity, head.prior_quantity) == (
+        dt.date(2026, 5, 13), dt.date(2026, 5, 19), D(14), D(9))
+    y = {r.day: (r.quantity, r.prior_quantity) for r in t["yoy_daily"].collect()}
+    assert y[dt.date(2026, 5, 15)] == (D(2), D(9)) and len(y) == 7
