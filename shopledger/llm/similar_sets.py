@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.llm import minhash
+from shopledger.llm.batches import whole_groups
 from shopledger.llm.components import connected_components
 from shopledger.llm.storage import stored
 
@@ -117,7 +118,7 @@ def _pairs_between_components(shared: DataFrame, component: DataFrame, signed: D
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch], rule: Rule,
                     fewest: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
-    for rows in _whole_groups(batches, ["band", "i", "j"]):
+    for rows in whole_groups(batches, ["band", "i", "j"]):
         group, mine, ids, component, n = (rows[c].to_numpy() for c in ("group", "mine", "id", "component", "n"))
         across = rows["i"].to_numpy() != rows["j"].to_numpy()
         signature = minhash.from_binary(rows["signature"], rule.hashes)
@@ -134,24 +135,3 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch], rule: Rule,
             if len(stay):
                 a, b = ids[left[stay]], ids[right[stay]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """Batches sorted by ``keys``, cut again so that no group spans two; numbers each batch's groups."""
-    def numbered(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, int]:
-        new = np.zeros(len(rows), bool)
-        for key in keys:
-            column = rows[key].to_numpy()
-            new[1:] |= column[1:] != column[:-1]
-        last = np.flatnonzero(new)
-        return rows.append_column("group", pa.array(np.cumsum(new))), int(last[-1]) if len(last) else 0
-
-    rest = None
-    for batch in batches:
-        rest = batch if rest is None else pa.concat_batches([rest, batch])
-        rows, last = numbered(rest)
-        if last:
-            yield pa.concat_batches([rows[:last]])
-            rest = pa.concat_batches([rest[last:]])
-    if rest is not None and len(rest):
-        yield numbered(rest)[0]
