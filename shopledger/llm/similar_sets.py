@@ -5,6 +5,7 @@
    with few comparisons.
 2. In bands that still hold sets of different components, all such sets are compared
    in blocks of signatures, so a crowded band is spread over many tasks and loses no pair.
+   Tasks return rows and one link per joined component, never all pairs of a group.
 3. Candidates are pruned batch by batch of signature hashes once their similarity can
    hardly reach the threshold.  Survivors are confirmed on their full sets.
 """
@@ -52,7 +53,7 @@ def similar_components(signed: DataFrame, sets_of: Callable[[DataFrame], DataFra
     """
     shared = _shared_bands(signed, rule)
     links = stored(_confirmed(_pairs_with_smallest(shared, signed, rule), sets_of, rule), "confirmed")
-    more = _confirmed(_pairs_between_components(shared, connected_components(links), signed, rule), sets_of, rule)
+    more = _links_between_components(shared, connected_components(links), signed, sets_of, rule)
     return connected_components(links.union(more))
 
 
@@ -98,8 +99,9 @@ def _pairs_with_smallest(shared: DataFrame, signed: DataFrame, rule: Rule) -> Da
     return pairs.select("a", "b", "signature_a", "signature_b").mapInArrow(likely, "a bigint, b bigint")
 
 
-def _pairs_between_components(shared: DataFrame, component: DataFrame, signed: DataFrame, rule: Rule) -> DataFrame:
-    """Likely pairs that share a band but no component yet, found block against block."""
+def _links_between_components(shared: DataFrame, component: DataFrame, signed: DataFrame,
+                              sets_of: Callable[[DataFrame], DataFrame], rule: Rule) -> DataFrame:
+    """Confirmed links that join components sharing a band, found block against block."""
     rows = shared.join(component.withColumnRenamed("node", "id"), "id", "left") \
         .select("band", "id", F.coalesce("component", "id").alias("component"))
     mixed = rows.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
@@ -112,26 +114,67 @@ def _pairs_between_components(shared: DataFrame, component: DataFrame, signed: D
                 "mine", "id", "component") \
         .join(signed, "id").repartition("band", "i", "j").sortWithinPartitions("band", "i", "j", "id")
     fewest = rule.fewest()
-    return rows.select("band", "i", "j", "mine", "id", "component", "n", "signature") \
-        .mapInArrow(lambda batches: _compare_blocks(batches, rule, fewest), "a bigint, b bigint").distinct()
+    likely = stored(rows.select("band", "i", "j", "mine", "id", "component", "n", "signature").mapInArrow(
+        lambda batches: _likely_rows(batches, rule, fewest),
+        "band bigint, i int, j int, id bigint, component bigint"), "likely")
+    return likely.join(sets_of(likely.select("id").distinct()), "id").select("band", "i", "j", "id", "component", "s") \
+        .repartition("band", "i", "j").sortWithinPartitions("band", "i", "j", "id") \
+        .mapInArrow(lambda batches: _joining_links(batches, rule), "a bigint, b bigint").distinct()
 
 
-def _compare_blocks(batches: Iterator[pa.RecordBatch], rule: Rule,
-                    fewest: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+def _likely_rows(batches: Iterator[pa.RecordBatch], rule: Rule,
+                 fewest: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+    """The rows that may be similar to one of another component in their group."""
     for rows in whole_groups(batches, ["band", "i", "j"]):
-        group, mine, ids, component, n = (rows[c].to_numpy() for c in ("group", "mine", "id", "component", "n"))
+        group, mine, component, n = (rows[c].to_numpy() for c in ("group", "mine", "component", "n"))
         across = rows["i"].to_numpy() != rows["j"].to_numpy()
         signature = minhash.from_binary(rows["signature"], rule.hashes)
-        at, step = np.arange(len(ids)), 0
+        likely = np.zeros(len(n), bool)
+        at, step = np.arange(len(n)), 0
         while len(at):  # every row with the next one of its group, then with the one after, and so on
             step += 1
-            at = at[at + step < len(ids)]
+            at = at[at + step < len(n)]
             at = at[group[at] == group[at + step]]
             to = at + step
             fit = (component[at] != component[to]) & ~(across[at] & (mine[at] == mine[to])) \
                 & (np.minimum(n[at], n[to]) * 100 >= np.maximum(n[at], n[to]) * rule.similar_pct)
             left, right = at[fit], to[fit]
             stay = minhash.may_be_similar(signature, signature, fewest, left, right)
-            if len(stay):
-                a, b = ids[left[stay]], ids[right[stay]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            likely[left[stay]] = likely[right[stay]] = True
+        yield rows.select(["band", "i", "j", "id", "component"]).filter(pa.array(likely))
+
+
+def _joining_links(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
+    """One confirmed link for every two components that a group joins."""
+    for rows in whole_groups(batches, ["band", "i", "j"]):
+        ids, component, sets = rows["id"].to_numpy(), rows["component"].to_numpy().copy(), rows["s"]
+        group, first = rows["group"].to_numpy(), sets.offsets.to_numpy() - sets.offsets[0].as_py()
+        values, links = sets.flatten().to_numpy(), []
+        borders = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1], [True])))
+        for begin, end in zip(borders[:-1].tolist(), borders[1:].tolist()):
+            links += [(ids[begin + a], ids[begin + b]) for a, b in _joined(
+                values[first[begin]:first[end]], np.diff(first[begin:end + 1]), component[begin:end], rule)]
+        pairs = np.array(links, np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs.min(1)), pa.array(pairs.max(1))], ["a", "b"])
+
+
+def _joined(values: np.ndarray, sizes: np.ndarray, component: np.ndarray, rule: Rule) -> Iterator[tuple[int, int]]:
+    """Pairs of similar sets that join components, by counting for each set what every other one shares."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(values, kind="stable")
+    ordered, owner = values[order], owner[order]
+    ends = np.cumsum(sizes)
+    for at in range(len(sizes)):
+        if (component == component[0]).all():
+            return
+        own = values[ends[at] - sizes[at]:ends[at]]
+        begin, count = np.searchsorted(ordered, own), np.searchsorted(ordered, own, "right")
+        count -= begin
+        places = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
+        common = np.bincount(owner[places], minlength=len(sizes))
+        similar = (common * 100 >= (sizes[at] + sizes - common) * rule.similar_pct) & (component != component[at])
+        while similar.any():
+            other = int(np.argmax(similar))
+            yield at, other
+            component[component == component[other]] = component[at]
+            similar &= component != component[at]
