@@ -34,7 +34,7 @@ def _larger_to_smallest(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("v", "u"))
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return edges.select(F.col("v").alias("u"), F.col("u").alias("w")).join(smallest, "u") \
-        .select(F.col("w").alias("u"), F.col("m").alias("v")).distinct()
+        .select(F.col("w").alias("u"), F.col("m").alias("v"))
 
 
 def _towards_smallest(edges: DataFrame) -> DataFrame:

@@ -53,8 +53,8 @@ def similar_components(signed: DataFrame, sets_of: Callable[[DataFrame], DataFra
     """
     shared = _shared_bands(signed, rule)
     links = stored(_confirmed(_pairs_with_smallest(shared, signed, rule), sets_of, rule), "confirmed")
-    more = _links_between_components(shared, connected_components(links), signed, sets_of, rule)
-    return connected_components(links.union(more))
+    known = connected_components(links)
+    return connected_components(known.union(_links_between_components(shared, known, signed, sets_of, rule)))
 
 
 def _confirmed(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], rule: Rule) -> DataFrame:
