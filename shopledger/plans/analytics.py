@@ -7,8 +7,9 @@ platform and day, or per product and week); every later step works on those.
 from __future__ import annotations
 
 import datetime as _dt
+import warnings
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.operators.filters import valid_days
@@ -35,14 +36,20 @@ def daily_sales_forecast(current: DataFrame, horizon: int = 14, level_days: int
     non-campaign days divided by its overall mean there (pooled over platforms,
     which keeps sparse platforms from inventing weekday swings); the campaign factor, applied on campaign
     days only, is the last campaign's mean daily units over the mean of the
-    equally long period before it.  Missing days count as 0 units.
+    equally long period before it.  Missing days count as 0 units.  Every platform that a department
+    ever sold on gets a forecast.
     """
     daily = valid_days(current).groupBy("department", "platform", "day").agg(F.sum("quantity").alias("q"))
     anchors = daily.groupBy("department").agg(F.max("day").alias("anchor"))
+    (m1, d1), (m2, d2) = window
+    length = (_dt.date(2001, m2, d2) - _dt.date(2001, m1, d1)).days + 1
+    # one campaign at most lies in these days, so they hold enough days outside it
     calendar = anchors.select("department", "anchor", F.explode(
-        F.sequence(F.date_sub("anchor", pattern_days - 1), F.col("anchor"))).alias("day"))
-    calendar = calendar.where(~_in_window(F.col("day"), window)).withColumn("dow", F.dayofweek("day")).withColumn(
-        "recent", F.col("day") > F.date_sub("anchor", level_days))
+        F.sequence(F.date_sub("anchor", pattern_days + length - 1), F.col("anchor"))).alias("day"))
+    back = F.row_number().over(Window.partitionBy("department").orderBy(F.desc("day")))
+    calendar = calendar.where(~_in_window(F.col("day"), window)).withColumn("back", back) \
+        .where(F.col("back") <= pattern_days).withColumn("dow", F.dayofweek("day")) \
+        .withColumn("recent", F.col("back") <= level_days)
     n_all = calendar.groupBy("department").agg(F.count(F.lit(1)).alias("n_all"),
                                                 F.count(F.when(F.col("recent"), 1)).alias("n_recent"))
     n_dow = calendar.groupBy("department", "dow").agg(F.count(F.lit(1)).alias("n_dow"))
@@ -52,8 +59,6 @@ def daily_sales_forecast(current: DataFrame, horizon: int = 14, level_days: int
     dow_sums = hist.groupBy("department", "dow").agg(F.sum("q").alias("s_dow"))
     dept_sums = hist.groupBy("department").agg(F.sum("q").alias("s_dept"))
 
-    (m1, d1), (m2, d2) = window
-    length = (_dt.date(2001, m2, d2) - _dt.date(2001, m1, d1)).days + 1
     year = F.when(F.col("anchor") > F.make_date(F.year("anchor"), F.lit(m2), F.lit(d2)), F.year("anchor")).otherwise(
         F.year("anchor") - 1)
     bounds = anchors.select("department", F.make_date(year, F.lit(m1), F.lit(d1)).alias("c_start")).withColumn(
@@ -62,11 +67,11 @@ def daily_sales_forecast(current: DataFrame, horizon: int = 14, level_days: int
         F.sum(F.when(F.col("day").between(F.col("c_start"), F.col("c_end")), F.col("q"))).alias("s_c"),
         F.sum(F.when((F.col("day") >= F.col("b_start")) & (F.col("day") < F.col("c_start")), F.col("q"))).alias("s_b"))
 
-    series = (sums.join(n_all, "department").join(camp, ["department", "platform"], "left")
+    series = (camp.join(n_all, "department").join(sums, ["department", "platform"], "left")
               .join(anchors, "department"))
     level = F.coalesce(F.col("s_recent").cast("double"), F.lit(0.0)) / F.greatest(F.col("n_recent"), F.lit(1))
     camp_factor = F.when(F.coalesce(F.col("s_b"), F.lit(0)) > 0,
-                         F.col("s_c").cast("double") / F.col("s_b").cast("double")).otherwise(F.lit(1.0))
+                         F.coalesce(F.col("s_c"), F.lit(0)).cast("double") / F.col("s_b").cast("double")).otherwise(F.lit(1.0))
     series = series.select("department", "platform", "anchor", level.alias("level"),
                            camp_factor.alias("campaign_factor"))
     days = series.select("*", F.explode(F.sequence(F.date_add("anchor", 1), F.date_add("anchor", horizon))).alias("day"))
@@ -86,17 +91,20 @@ def daily_sales_forecast(current: DataFrame, horizon: int = 14, level_days: int
 
 
 def weekly_shapes(current: DataFrame, year: int) -> DataFrame:
-    """Per product: units per week of ``year`` (weeks 0-52) divided by its yearly total."""
-    rows = valid_days(current).where(F.year("day") == year)
-    weekly = rows.groupBy("product", F.floor((F.dayofyear("day") - 1) / 7).cast("int").alias("week")).agg(
-        F.sum("quantity").cast("double").alias("q"))
+    """Per product: units per week of ``year`` (weeks 0-52) divided by the sum of their absolute values.
+
+    A product without sales in that year has a curve of zeros.
+    """
+    weekly = valid_days(current).groupBy("product", F.floor((F.dayofyear("day") - 1) / 7).cast("int").alias("week")).agg(
+        F.sum(F.when(F.year("day") == year, F.col("quantity")).otherwise(0)).cast("double").alias("q"))
     wide = weekly.groupBy("product").pivot("week", list(range(53))).agg(F.first("q")).fillna(0.0)
     week_cols = [str(w) for w in range(53)]
     total = sum((F.col(f"`{c}`") for c in week_cols), F.lit(0.0))
-    wide = wide.withColumn("total_quantity", total).where(F.col("total_quantity") > 0)
+    moved = sum((F.abs(f"`{c}`") for c in week_cols), F.lit(0.0))
+    wide = wide.withColumn("total_quantity", total).withColumn("moved", F.when(moved > 0, moved).otherwise(1.0))
     active = sum((F.when(F.col(f"`{c}`") != 0, 1).otherwise(0) for c in week_cols), F.lit(0))
     return wide.select("product", "total_quantity", active.alias("active_weeks"),
-                       F.array(*[(F.col(f"`{c}`") / F.col("total_quantity")) for c in week_cols]).alias("shape"))
+                       F.array(*[(F.col(f"`{c}`") / F.col("moved")) for c in week_cols]).alias("shape"))
 
 
 def product_demand_clusters(current: DataFrame, year: int = 2025, k: int = 4, max_iter: int = 100,
@@ -104,7 +112,7 @@ def product_demand_clusters(current: DataFrame, year: int = 2025, k: int = 4, ma
     """Cluster products by the shape of their weekly sales curve with k-means.
 
     Assignment and centre updates repeat until the centres move less than
-    ``tol`` (or ``max_iter`` rounds).  The distance to the assigned centre is
+    ``tol``; a warning tells if they still do after ``max_iter`` rounds.  The distance to the assigned centre is
     returned with each product.
     """
     from pyspark.ml.clustering import KMeans
@@ -113,6 +121,8 @@ def product_demand_clusters(current: DataFrame, year: int = 2025, k: int = 4, ma
     shapes = weekly_shapes(current, year).withColumn("features", array_to_vector("shape"))
     model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(shapes)
+    if model.summary.numIter >= max_iter:
+        warnings.warn(f"cluster centres still moved after {max_iter} rounds", stacklevel=2)
     centres = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.clusterCenters()])
     assigned = model.transform(shapes)
     centre = F.element_at(centres, F.col("cluster") + 1)

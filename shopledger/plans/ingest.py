@@ -20,6 +20,7 @@ from shopledger.functions.clean import (
     clean_text, header_names, is_number, parse_day, parse_number,
 )
 from shopledger.plans import duckdb_rules as q
+from shopledger.sources.sinks import write_report
 from shopledger.sources.tables import ExportTables
 
 # Required header names per export kind; each entry lists accepted spellings.
@@ -207,11 +208,6 @@ def ingest_traffic_exports(spark, root: str) -> DataFrame:
     return conform_traffic(t.traffic_line, t.export_file).select(*TRAFFIC_COLUMNS)
 
 
-def write_curated(df: DataFrame, path: str, partition_by: list[str], mode: str = "errorifexists") -> None:
-    """Store a conformed fact as Parquet partitioned by the given derived columns."""
-    df.write.mode(mode).partitionBy(*partition_by).parquet(path)
-
-
 def store_curated_facts(spark, root: str, out: str) -> dict[str, str]:
     """Write the four conformed facts (and the quarantine) under ``out``.
 
@@ -233,7 +229,7 @@ def store_curated_facts(spark, root: str, out: str) -> dict[str, str]:
     paths = {}
     for name, (df, parts) in plan.items():
         paths[name] = f"{out}/{name}"
-        write_curated(df, paths[name], parts)
+        write_report(df, paths[name], parts)
     return paths
 
 

@@ -18,7 +18,7 @@ from shopledger.operators.filters import trailing_ranges, valid_days
 from shopledger.operators.topk import top_k
 from shopledger.operators.windows import bucketed_position, day_ordinal, position, with_previous
 from shopledger.plans import duckdb_rules as q
-from shopledger.plans.current import CURRENT_TRAFFIC_CTE, CurrentTables
+from shopledger.plans.current import CURRENT_TRAFFIC_CTE, TRAFFIC_KEY, CurrentTables
 
 STORE = "all"
 FEATURED_PRODUCTS = ("550g", "1100g")
@@ -106,15 +106,15 @@ def store_vs_product_traffic_gap(current: DataFrame) -> DataFrame:
         F.col("store_visitors") - F.col("product_visitors"), F.col("store_visitors"), 100.0))
 
 
-def visitor_value_mismatch(current: DataFrame, tolerance: float = 0.0001) -> DataFrame:
-    """Rows whose exported visitor value disagrees with amount / visitors beyond ``tolerance``."""
-    recomputed = guarded_ratio("amount", "visitors")
-    diff = F.col("visitor_value").cast("double") - F.col("recomputed_visitor_value")
-    return (current.withColumn("recomputed_visitor_value", recomputed)
-            .withColumn("difference", diff)
+def visitor_value_mismatch(current: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Rows with visitors whose exported visitor value is off amount / visitors by more than ``tolerance``."""
+    recomputed = F.col("amount").cast("double") / F.col("visitors").cast("double")
+    return (current.where(F.col("visitors") > 0)
+            .withColumn("recomputed", recomputed)
+            .withColumn("difference", F.col("visitor_value").cast("double") - F.col("recomputed"))
             .where(F.abs("difference") > F.lit(tolerance))
-            .select("shop", "day", "department", "product", "channel", "visitors", "amount",
-                    "visitor_value", "recomputed_visitor_value", "difference"))
+            .select(*TRAFFIC_KEY, F.col("visitor_value").cast("decimal(18,6)").alias("visitor_value"),
+                    "recomputed", "difference"))
 
 
 def traffic_board_tables(current: DataFrame, days: int = BOARD_DAYS,

@@ -91,3 +91,22 @@ def test_forecast_holds_up_on_held_out_days(spark, data_dir):
                   F.sum(F.abs(F.col("flat") - F.col("a"))).alias("ne")).first()
         assert fc.count() == 14 * fc.select("department", "platform").distinct().count()
         assert r.fe <= 1.05 * r.ne
+
+
+def test_steady_sales_forecast_steady_sales_around_a_campaign(spark):
+    for last in (dt.date(2026, 5, 30), dt.date(2026, 6, 12), dt.date(2026, 6, 20), dt.date(2026, 8, 1)):
+        days = [last - dt.timedelta(days=n) for n in range(200)]
+        rows = [("常温", d, "天猫", "s", "p", Decimal(10), Decimal(0)) for d in days]
+        rows.append(("常温", days[150], "京东", "s", "p", Decimal(5), Decimal(0)))  # long without sales
+        out = analytics.daily_sales_forecast(spark.createDataFrame(rows, SALES)).collect()
+        assert len(out) == 28 and all(x is not None for r in out for x in r)
+        steady = [r for r in out if r.platform == "天猫" and not dt.date(2026, 5, 13) <= r.day <= dt.date(2026, 6, 20)]
+        assert all(abs(r.forecast_quantity - 10) < 0.2 for r in steady)
+
+
+def test_products_without_sales_in_the_year_are_clustered_too(spark):
+    rows = [("常温", dt.date(2025, 1, 1 + p), "天猫", "s", f"p{p}", Decimal(p + 1), Decimal(0)) for p in range(6)]
+    rows += [("常温", dt.date(2026, 3, 1), "天猫", "s", "new", Decimal(4), Decimal(0)),
+             ("常温", dt.date(2025, 3, 1), "天猫", "s", "returned", Decimal(-4), Decimal(0))]
+    found = analytics.product_demand_clusters(spark.createDataFrame(rows, SALES), k=2).collect()
+    assert {r["product"] for r in found} == {f"p{p}" for p in range(6)} | {"new", "returned"}

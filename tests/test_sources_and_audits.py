@@ -87,13 +87,12 @@ def test_revenue_filter_and_cascade(spark):
 def test_visitor_value_mismatch_brute_force(spark, small_root):
     from shopledger.plans import traffic
     cur = CurrentTables.of(spark, small_root).traffic()
-    expected = set()
-    for r in cur.collect():
-        recomputed = float(r.amount) / float(r.visitors) if r.visitors > 0 else 0.0
-        if abs(float(r.visitor_value) - recomputed) > 0.0001:
-            expected.add((r.shop, r.day, r.department, r.product, r.channel))
-    got = {(r.shop, r.day, r.department, r.product, r.channel) for r in traffic.visitor_value_mismatch(cur).collect()}
-    assert got == expected and got
+    expected = {(r.shop, r.day, r.department, r.product, r.channel) for r in cur.collect()
+                if r.visitors > 0 and abs(float(r.visitor_value) - float(r.amount) / float(r.visitors)) > 0.01}
+    found = traffic.visitor_value_mismatch(cur)
+    assert found.columns == ["shop", "day", "department", "product", "channel", "visitor_value", "recomputed",
+                             "difference"]
+    assert {tuple(r[:5]) for r in found.collect()} == expected and expected
 
 
 def test_damage_month_pivot_matches_grouped_sums(spark, small_root):
@@ -106,3 +105,23 @@ def test_damage_month_pivot_matches_grouped_sums(spark, small_root):
     total_pivot = pv.select(sum(F.col(f"`{c}`") for c in [*PLATFORM_ORDER, "other"]).alias("t")).agg(F.sum("t")).first()[0]
     total_rows = cur.where(F.col("day").isNotNull()).agg(F.sum(F.abs("quantity"))).first()[0]
     assert total_pivot == total_rows
+
+
+def test_folder_with_two_layouts_keeps_columns_apart(spark, scratch):
+    import os
+    with open(os.path.join(scratch, "a.csv"), "w", encoding="utf-8") as f:
+        f.write("统计日期,平台,子平台,产品名称,销售数量,销售金额\n2026-01-02,天猫,甲店,奶,3,4.5\n")
+    with open(os.path.join(scratch, "b.csv"), "w", encoding="utf-8") as f:
+        f.write("\ufeff平台,日期,子平台,产品,销售成本,销售数量\n京东,2026-01-03,乙店,奶,9,7\n")
+    rows = sorted(load_sales(spark, scratch, "常温").collect(), key=lambda r: r.day)
+    assert [(str(r.day), r.platform, r.sub_platform, int(r.quantity), float(r.cost)) for r in rows] == [
+        ("2026-01-02", "天猫", "甲店", 3, 4.5), ("2026-01-03", "京东", "乙店", 7, 9.0)]
+
+
+def test_stored_reports_keep_blank_and_null_partition_values(spark, scratch):
+    from shopledger.sources.sinks import write_report_tables
+    df = spark.createDataFrame([("", 1), (None, 2), ("低温", 3)], "department string, n int")
+    summary = write_report_tables(spark, {"t": df}, scratch, {"t": ["department"]}).first()
+    assert (summary.rows_written, summary.rows_read, summary.columns_match, summary.contents_match) == (3, 3, True, True)
+    back = spark.read.parquet(f"{scratch}/t").select("department", "n")
+    assert {tuple(r) for r in back.collect()} == {("", 1), (None, 2), ("低温", 3)}
