@@ -19,17 +19,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = (F.col(c) for c in links.columns)
     edges = links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
-    before = None
     while True:
         edges = stored(edges, "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
+        if _settled(edges):
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 edges.select("v", "v").distinct())
-        before = now
         edges = _towards_smallest(_larger_to_smallest(edges))
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on one other node, on which hang others only."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(
+        edges.select("v", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")) \
+        .where("hangs > 1 or hangs + holds > 1").isEmpty()
+
+
 def _larger_to_smallest(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("v", "u"))
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
