@@ -305,6 +305,12 @@ def sales_board_job(spark, root: str) -> DataFrame:
     return sales_board_tables(cur.sales(), cur.damage())["headline"]
 
 
+def sales_board_daily_job(spark, root: str) -> DataFrame:
+    """Days of the sales board's default view beside the aligned prior-year days."""
+    cur = CurrentTables.of(spark, root)
+    return sales_board_tables(cur.sales(), cur.damage())["yoy_daily"]
+
+
 # -------------------------------------------------------- reference SQL
 
 _V = "(SELECT * FROM current_sales WHERE day IS NOT NULL)"

@@ -45,12 +45,15 @@ def traffic_daily_by_channel(current: DataFrame) -> DataFrame:
         [business_rank("channel", CHANNEL_ORDER), F.col("channel")], ["department", "product", "day"]))
 
 
-def channel_share(by_channel: DataFrame) -> DataFrame:
-    """Each channel's percentage of the product-day turnover, 2 decimals; null on a zero total."""
+def with_channel_share(by_channel: DataFrame) -> DataFrame:
+    """Add each channel's percentage of the product-day turnover, 2 decimals; null on a zero total."""
     total = F.sum("amount").over(Window.partitionBy("department", "product", "day"))
-    share = F.when(total.cast("double") != 0,
-                   round_share(F.col("amount").cast("double") / total.cast("double") * F.lit(100.0)))
-    return by_channel.select("department", "product", "day", "channel", "amount", share.alias("share_pct"))
+    return by_channel.withColumn("share_pct", F.when(
+        total.cast("double") != 0, round_share(F.col("amount").cast("double") / total.cast("double") * F.lit(100.0))))
+
+
+def channel_share(by_channel: DataFrame) -> DataFrame:
+    return with_channel_share(by_channel).select("department", "product", "day", "channel", "amount", "share_pct")
 
 
 def traffic_day_over_day(daily: DataFrame) -> DataFrame:
@@ -151,7 +154,7 @@ def traffic_board_tables(current: DataFrame, days: int = BOARD_DAYS,
         "detail": traffic_detail(in_view(valid_days(current))),
     }
     for p in products:
-        tables[f"channels_{p}"] = channel_share(by_channel.where(F.col("product") == p))
+        tables[f"channels_{p}"] = with_channel_share(by_channel.where(F.col("product") == p))
     return tables
 
 
