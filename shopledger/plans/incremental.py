@@ -5,9 +5,9 @@ month by default).  A load writes, for every fact, the per-(key, file)
 candidate rows of its files under ``<state>/<fact>/load=<id>``, the lines of
 quarantined sales files under ``<state>/quarantine/load=<id>``, and finally one
 record per file under ``<state>/loads/load=<id>``.  That record is the commit:
-candidates of a load without it are ignored and the load is taken again on the
+candidates of a file without it are ignored and the file is taken again on the
 next run (appending candidates identical to the earlier ones, which the latest-file
-choice cannot tell apart); loads with a record are never taken again.  Nothing
+choice cannot tell apart); files with a record are never taken again.  Nothing
 is ever deleted or overwritten.  A current table is the latest file per
 key over the committed candidates, so loading files in several runs, or the
 same file twice, gives the same table as one load of everything.
@@ -38,7 +38,7 @@ KIND_TABLE = {"revenue": "revenue_line", "sales": "unit_sale_line", "damage": "d
 LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()), T.StructField("kind", T.StringType()),
     T.StructField("exported_at", T.TimestampNTZType()), T.StructField("status", T.StringType()),
-    T.StructField("lines", T.LongType()),
+    T.StructField("lines", T.LongType()), T.StructField("load", T.StringType()),
 ])
 
 
@@ -48,8 +48,10 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
         if schema is not None:
             r = r.schema(schema)
         return r.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 class ExportLoader:
@@ -63,8 +65,7 @@ class ExportLoader:
 
     # ------------------------------------------------------------ state
     def load_log(self) -> DataFrame | None:
-        return _read_or_none(self.spark, f"{self.state}/loads",
-                             LOAD_LOG_SCHEMA.add("load", T.StringType()))
+        return _read_or_none(self.spark, f"{self.state}/loads", LOAD_LOG_SCHEMA)
 
     def _load_id(self) -> F.Column:
         return F.date_format(F.date_trunc(self.period, "exported_at"), "yyyyMMdd")
@@ -136,8 +137,7 @@ class ExportLoader:
         log = self.load_log()
         if cand is None or log is None:
             return None
-        loads = log.select(F.col("load").cast("string").alias("load")).distinct()
-        return cand.withColumn("load", F.col("load").cast("string")).join(loads, "load", "left_semi").drop("load")
+        return cand.drop("load").join(log.select("file_id"), "file_id", "left_semi")
 
     def current(self, kind: str) -> DataFrame | None:
         cand = self._committed(kind)

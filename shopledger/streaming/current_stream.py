@@ -4,17 +4,20 @@ Lines arrive in any order and any number of times, and a re-export may come
 long after the file it restates.  Spark's own state store does the work:
 
 * summed facts drop repeated lines by (file_id, line_no) and sum the lines per
-  (business key, file) in a streaming aggregation;
-* traffic keeps, per key, the line with the largest (exported_at, file_id,
-  line_no) as a streaming maximum.
+  (file, key) in a streaming aggregation;
+* traffic keeps, per file and key, the line with the largest line_no.
+
+The stream itself never looks at the export files.  What only the file knows (export time,
+department or shop, missing columns) is joined when the current table is read, so lines that arrive
+before their file is listed are kept and count as soon as it is.
 
 There is no watermark, so no line is ever dropped for lateness.  Each
 micro-batch emits the changed rows; ``foreachBatch`` writes them under
 ``batch_id=N`` of an append-only changelog; a batch Spark replays after a
 failure appends the same rows again, which the newest-row choice ignores.  State and progress live in the query
 checkpoint, so a restart resumes after the last committed batch without losing
-or repeating lines.  Reading the current table takes the newest changelog row
-per (key, file) and then the latest file per key.
+or repeating lines.  The state grows with the lines seen: for long histories, set
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB store, which keeps it on disk.
 """
 
 from __future__ import annotations
@@ -25,10 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopledger.plans import ingest
+from shopledger.functions.clean import clean_text, parse_day, parse_number
 from shopledger.plans.current import (
-    DAMAGE_KEY, REVENUE_KEY, SALES_KEY, TRAFFIC_KEY, TRAFFIC_MEASURES,
+    DAMAGE_KEY, REVENUE_KEY, SALES_KEY, TRAFFIC_KEY, TRAFFIC_MEASURES, resolve_latest_file, resolve_latest_line,
 )
+from shopledger.plans.ingest import export_headers
 
 SUM_TYPE = T.DecimalType(28, 6)
 MEASURE_TYPE = T.DecimalType(18, 6)
@@ -36,65 +40,51 @@ MEASURE_TYPE = T.DecimalType(18, 6)
 
 @dataclass(frozen=True)
 class Fact:
+    """``from_file`` names the part of the key that the export file tells, not the line."""
+
     name: str
     key: tuple[str, ...]
+    from_file: tuple[str, ...]
     measures: tuple[str, ...]
     summed: bool
 
+    @property
+    def line_key(self) -> list[str]:
+        return ["file_id", *(k for k in self.key if k not in self.from_file)]
+
 
 FACTS = {
-    "revenue": Fact("revenue", tuple(REVENUE_KEY), ("amount", "target"), True),
-    "sales": Fact("sales", tuple(SALES_KEY), ("quantity", "cost"), True),
-    "damage": Fact("damage", tuple(DAMAGE_KEY), ("quantity",), True),
-    "traffic": Fact("traffic", tuple(TRAFFIC_KEY), tuple(TRAFFIC_MEASURES), False),
+    "revenue": Fact("revenue", tuple(REVENUE_KEY), (), ("amount", "target"), True),
+    "sales": Fact("sales", tuple(SALES_KEY), ("department",), ("quantity", "cost"), True),
+    "damage": Fact("damage", tuple(DAMAGE_KEY), ("department",), ("quantity",), True),
+    "traffic": Fact("traffic", tuple(TRAFFIC_KEY), ("shop",), tuple(TRAFFIC_MEASURES), False),
 }
 
-_KEY_TYPES = {"day": T.DateType()}
-
 
-def _key_fields(fact: Fact) -> list[T.StructField]:
-    return [T.StructField(k, _KEY_TYPES.get(k, T.StringType())) for k in fact.key]
+def changelog_schema(fact: Fact) -> T.StructType:
+    types = {"file_id": T.LongType(), "day": T.DateType()}
+    measure = SUM_TYPE if fact.summed else MEASURE_TYPE
+    return T.StructType([
+        *(T.StructField(k, types.get(k, T.StringType())) for k in fact.line_key),
+        *(T.StructField(m, measure) for m in fact.measures),
+        T.StructField("lines", T.LongType()) if fact.summed else T.StructField("line_no", T.IntegerType()),
+        T.StructField("batch_id", T.LongType())])
 
 
-def output_schema(fact: Fact) -> T.StructType:
-    mtype = SUM_TYPE if fact.summed else MEASURE_TYPE
-    fields = _key_fields(fact) + [T.StructField(m, mtype) for m in fact.measures]
-    fields += [T.StructField("file_id", T.LongType()), T.StructField("exported_at", T.TimestampNTZType()),
-               T.StructField("lines", T.LongType())]
-    return T.StructType(fields)
+def typed_lines(fact: Fact, lines: DataFrame) -> DataFrame:
+    """Cleaned keys and numeric measures of raw lines."""
+    texts = [k for k in fact.line_key if k not in ("file_id", "day")]
+    return lines.select("file_id", "line_no", parse_day("date_text").alias("day"),
+                        *(clean_text(k).alias(k) for k in texts), *(parse_number(m).alias(m) for m in fact.measures))
 
 
-def conformed_stream(fact: Fact, lines: DataFrame, export_file: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Typed rows of a line stream (and, for sales, its quarantined lines)."""
-    quarantine = None
-    if fact.name == "revenue":
-        rows = ingest.with_file_time(ingest.conform_revenue(lines, dedupe=False), export_file)
-    elif fact.name == "sales":
-        rows, quarantine = ingest.conform_unit_sales(lines, export_file, dedupe=False)
-    elif fact.name == "damage":
-        rows = ingest.conform_damage(lines, export_file, dedupe=False)
-    else:
-        rows = ingest.conform_traffic(lines, export_file, dedupe=False)
-    return rows, quarantine
-
-
-def current_candidates(fact: Fact, rows: DataFrame) -> DataFrame:
-    """Streaming changed candidate rows, computed by Spark's own state store.
-
-    Summed facts: repeated lines are dropped by (file_id, line_no) and the
-    lines are summed per (key, file) by a streaming aggregation.  Traffic: the
-    latest line per key is a streaming max over (exported_at, file_id, line_no).
-    """
+def per_file_rows(fact: Fact, rows: DataFrame) -> DataFrame:
+    """Streaming sums, or for traffic the last line, per file and key."""
     if fact.summed:
-        return (rows.dropDuplicates(["file_id", "line_no"])
-                .groupBy(*fact.key, "file_id", "exported_at")
-                .agg(*[F.sum(m).cast(SUM_TYPE).alias(m) for m in fact.measures],
-                     F.count(F.lit(1)).alias("lines")))
-    fields = ["exported_at", "file_id", "line_no", *fact.measures]
-    best = rows.groupBy(*fact.key).agg(F.max(F.struct(*fields)).alias("w"))
-    return best.select(*fact.key, *[F.col(f"w.{m}").alias(m) for m in fact.measures],
-                       F.col("w.file_id").alias("file_id"), F.col("w.exported_at").alias("exported_at"),
-                       F.lit(1).cast("bigint").alias("lines"))
+        return rows.dropDuplicates(["file_id", "line_no"]).groupBy(*fact.line_key).agg(
+            *(F.sum(m).cast(SUM_TYPE).alias(m) for m in fact.measures), F.count(F.lit(1)).alias("lines"))
+    last = rows.groupBy(*fact.line_key).agg(F.max(F.struct("line_no", *fact.measures)).alias("w"))
+    return last.select(*fact.line_key, "w.*")
 
 
 def _batch_writer(path: str):
@@ -105,35 +95,45 @@ def _batch_writer(path: str):
 
 def start_current_stream(fact_name: str, lines: DataFrame, export_file: DataFrame, checkpoint: str,
                          changelog: str, quarantine: str | None = None, available_now: bool = True):
-    """Start the streaming queries that maintain one current table; returns them."""
+    """Start the streaming queries that maintain one current table; returns them.
+
+    Under ``quarantine``, the raw sales lines of files that lack a required column are kept, with
+    those of files not listed yet; ``read_quarantine`` tells them apart.
+    """
     fact = FACTS[fact_name]
-    rows, bad = conformed_stream(fact, lines, export_file)
-    if fact.name == "sales":
-        rows = rows.drop("missing")
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     queries = [
-        current_candidates(fact, rows).writeStream.outputMode("update").foreachBatch(_batch_writer(changelog))
-        .option("checkpointLocation", f"{checkpoint}/current").trigger(**trigger).start()
+        per_file_rows(fact, typed_lines(fact, lines)).writeStream.outputMode("update")
+        .foreachBatch(_batch_writer(changelog)).option("checkpointLocation", f"{checkpoint}/current")
+        .trigger(**trigger).start()
     ]
-    if bad is not None and quarantine:
-        queries.append(bad.writeStream.foreachBatch(_batch_writer(quarantine))
+    if fact.name == "sales" and quarantine:
+        complete = export_headers(export_file).select("file_id", (F.size("missing") == 0).alias("complete"))
+        held = lines.join(complete, "file_id", "left").where(~F.coalesce("complete", F.lit(False))).drop("complete")
+        queries.append(held.writeStream.foreachBatch(_batch_writer(quarantine))
                        .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**trigger).start())
     return queries
 
 
-def read_current(spark: SparkSession, fact_name: str, changelog: str) -> DataFrame:
-    """The current table: per key, the latest file over the newest candidate rows."""
+def read_quarantine(spark: SparkSession, quarantine: str, export_file: DataFrame) -> DataFrame:
+    """Distinct raw lines of the listed files that lack a required column, with the ``missing`` names."""
+    held = spark.read.parquet(quarantine).drop("batch_id").distinct()
+    return held.join(export_headers(export_file).where(F.size("missing") > 0).select("file_id", "missing"), "file_id")
+
+
+def read_current(spark: SparkSession, fact_name: str, changelog: str, export_file: DataFrame) -> DataFrame:
+    """The current table: per key, the latest listed file over the newest changelog rows."""
     fact = FACTS[fact_name]
-    schema = output_schema(fact).add("batch_id", T.LongType())
+    schema = changelog_schema(fact)
     log = spark.read.schema(schema).parquet(changelog)
-    unit = [*fact.key, "file_id"] if fact.summed else list(fact.key)
-    fields = ["batch_id", *fact.measures, "file_id", "exported_at", "lines"]
-    newest = log.groupBy(*unit).agg(F.max(F.struct(*fields)).alias("w")).select(
-        *fact.key, *[F.col(f"w.{f}").alias(f) for f in fields if f != "batch_id"])
-    rank = ["exported_at", "file_id", *fact.measures, "lines"]
-    best = newest.groupBy(*fact.key).agg(F.max(F.struct(*rank)).alias("w"))
-    out = best.select(*fact.key, *[F.col(f"w.{m}").alias(m) for m in fact.measures],
-                      F.col("w.file_id").alias("file_id"),
-                      F.col("w.exported_at").alias("exported_at"),
-                      F.col("w.lines").alias("lines"))
-    return out if fact.summed else out.drop("lines")
+    values = [c for c in schema.names if c not in fact.line_key]
+    newest = log.groupBy(*fact.line_key).agg(F.max(F.struct("batch_id", *(v for v in values if v != "batch_id"))).alias("w")) \
+        .select(*fact.line_key, "w.*").drop("batch_id")
+    headers = export_headers(export_file)
+    rows = newest.join(headers.select("file_id", "exported_at", "missing", "has_cost", *fact.from_file), "file_id")
+    if fact.name == "sales":
+        rows = rows.where(F.size("missing") == 0) \
+            .withColumn("cost", F.when(F.col("has_cost"), F.col("cost")).otherwise(F.lit(0).cast(SUM_TYPE)))
+    if fact.summed:
+        return resolve_latest_file(rows, list(fact.key), list(fact.measures))
+    return resolve_latest_line(rows)

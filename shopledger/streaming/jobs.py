@@ -21,7 +21,7 @@ def run_current_stream(spark: SparkSession, fact: str, lines: DataFrame, export_
                                    f"{state_dir}/changelog", f"{state_dir}/quarantine")
     for q in queries:
         q.awaitTermination()
-    return read_current(spark, fact, f"{state_dir}/changelog")
+    return read_current(spark, fact, f"{state_dir}/changelog", export_file)
 
 
 def streamed_sales_daily(spark: SparkSession, lines: DataFrame, export_file: DataFrame, state_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """The export loader survives a crash between writing candidates and recording the load."""
 
+import datetime as dt
+
 import pytest
 
 from shopledger.plans import current, incremental
+from shopledger.sources.tables import SCHEMAS
 from tests.helpers import assert_same, duck
 
 
@@ -26,3 +29,31 @@ def test_crash_before_record_then_rerun(spark, small_root, scratch, monkeypatch)
     assert_same(rerun.current("revenue").select(*current.REVENUE_COLUMNS), con, current.UPSERT_REVENUE_SQL)
     assert_same(rerun.current("damage").select(*current.DAMAGE_COLUMNS), con, current.UPSERT_DAMAGE_SQL)
     assert_same(rerun.file_status(), con, incremental.INCREMENTAL_EXPORT_LOAD_SQL)
+
+
+def test_unrecorded_late_file_of_a_loaded_period_stays_hidden(spark, scratch, monkeypatch):
+    """A crash while a later file of an already loaded month is taken shows none of its lines."""
+    header = "日期,部门,平台,子平台,成交金额,目标金额"
+    root, state = f"{scratch}/in", f"{scratch}/state"
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{root}/{name}.parquet")
+
+    def arrive(file_id):
+        spark.createDataFrame([(file_id, f"{file_id}.csv", "revenue", None, None, dt.datetime(2026, 6, file_id), header)],
+                              SCHEMAS["export_file"]).write.mode("append").parquet(f"{root}/export_file.parquet")
+        spark.createDataFrame([(file_id, 2, f"2026-05-0{file_id}", "常温", "天猫", "s", "1", "2")],
+                              SCHEMAS["revenue_line"]).write.mode("append").parquet(f"{root}/revenue_line.parquet")
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("simulated loss before the commit record")
+
+    arrive(1)
+    incremental.ExportLoader(spark, root, state).run()
+    arrive(2)
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr(incremental.ExportLoader, "_record", crash)
+        incremental.ExportLoader(spark, root, state).run()
+    files = lambda: sorted(r.file_id for r in incremental.ExportLoader(spark, root, state).current("revenue").collect())
+    assert files() == [1]
+    incremental.ExportLoader(spark, root, state).run()
+    assert files() == [1, 2]

@@ -3,10 +3,11 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from shopledger.plans.current import CurrentTables
-from shopledger.sources.tables import EXPORT_FILE_SCHEMA, UNIT_SALE_LINE_SCHEMA
+from shopledger.sources.tables import EXPORT_FILE_SCHEMA, SCHEMAS, UNIT_SALE_LINE_SCHEMA
+from shopledger.streaming.current_stream import read_quarantine
 from shopledger.streaming.jobs import run_current_stream, streamed_sales_daily
 from shopledger.plans.sales import sales_daily
 
@@ -55,3 +56,22 @@ def test_stream_equals_batch_on_sample(spark, scratch, small_root):
     streamed = streamed_sales_daily(spark, stream, files, os.path.join(scratch, "state"))
     batch = sales_daily(CurrentTables.of(spark, small_root).sales())
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+@pytest.mark.parametrize("fact, schema, line, kind", [
+    ("sales", UNIT_SALE_LINE_SCHEMA, ("2026-5-1", "天猫", "s1", "p", "2", "10"), "sales"),
+    ("revenue", SCHEMAS["revenue_line"], ("2026-5-1", "常温", "天猫", "s1", "2", "10"), "revenue"),
+    ("traffic", SCHEMAS["traffic_line"], ("2026-5-1", "常温", "all", "all", "2", "5", "5", "0.5", "10"), "traffic"),
+])
+def test_lines_before_their_file_is_listed_count_once_it_is(spark, scratch, fact, schema, line, kind):
+    inbox, state = os.path.join(scratch, "inbox"), os.path.join(scratch, "state")
+    spark.createDataFrame([(1, 2, *line), (9, 2, "2026-5-2", *line[1:])], schema).write.parquet(inbox)
+    stream = lambda: spark.readStream.schema(schema).parquet(inbox)
+    listed = [(i, f"{i}.csv", kind, "常温", "shop", dt.datetime(2026, 6, i), HEADER) for i in (1, 9)]
+    early = spark.createDataFrame(listed[:1], EXPORT_FILE_SCHEMA)
+    assert [r.file_id for r in run_current_stream(spark, fact, stream(), early, state).collect()] == [1]
+    late = spark.createDataFrame(listed, EXPORT_FILE_SCHEMA)
+    current = run_current_stream(spark, fact, stream(), late, state)
+    assert sorted((r.file_id, r.day.day) for r in current.collect()) == [(1, 1), (9, 2)]
+    if fact == "sales":  # complete files leave nothing in quarantine, listed late or not
+        assert read_quarantine(spark, os.path.join(state, "quarantine"), late).isEmpty()
