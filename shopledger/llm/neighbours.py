@@ -156,16 +156,22 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 
 def _in_blocks(points: DataFrame, placed: _Curves, size: int) -> DataFrame:
-    """Rows (block, vec_id, v, bound) in blocks along the first curve; a block's first row has its ball."""
-    def keys(batches):
+    """Rows (block, vec_id, v, bound) in blocks of about ``size``; a block's first row has its ball.
+
+    A block is a stretch of the first curve.  Stretches are cut by the number of points alone, however
+    many partitions hold them, and a crowded one is dealt into several blocks.
+    """
+    def cells(batches):
         for batch in batches:
             if len(batch):
-                yield batch.append_column("key", pa.array(placed.key(_matrix(batch["v"]), 0)))
+                yield batch.append_column("cell", pa.array(placed.key(_matrix(batch["v"]), 0) >> shift))
 
     def blocks(batches):
-        for batch in batches:
-            for begin in range(0, len(batch), size):
-                part = batch[begin:begin + size]
+        for rows in whole_groups(batches, ["cell", "part"]):
+            group = rows["group"].to_numpy()
+            borders = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1], [True])))
+            for begin, end in zip(borders[:-1].tolist(), borders[1:].tolist()):
+                part = rows[begin:end]
                 v = _matrix(part["v"])
                 centre = v.mean(0)
                 radius = float(np.sqrt(((v - centre) ** 2).sum(1).max()))
@@ -175,11 +181,15 @@ def _in_blocks(points: DataFrame, placed: _Curves, size: int) -> DataFrame:
                      pa.array([centre.tolist(), *rest], pa.list_(pa.float64())), pa.array([radius, *rest], pa.float64())],
                     ["block", "vec_id", "v", "bound", "centre", "radius"])
 
-    ordered = points.select("vec_id", "v", "bound").mapInArrow(
-        keys, "vec_id bigint, v array<double>, bound double, key bigint") \
-        .repartitionByRange("key", "vec_id").sortWithinPartitions("key", "vec_id")
-    return stored(ordered.mapInArrow(blocks, "block bigint, vec_id bigint, v array<double>, bound double, "
-                                             "centre array<double>, radius double"), "vector-blocks")
+    key_bits = placed.axes.shape[2] * _BITS
+    shift = key_bits - min(key_bits, (points.count() // size).bit_length())
+    in_cells = points.select("vec_id", "v", "bound").mapInArrow(
+        cells, "vec_id bigint, v array<double>, bound double, cell bigint")
+    parts = in_cells.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("parts"))
+    dealt = in_cells.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts") \
+        .repartition("cell", "part").sortWithinPartitions("cell", "part", "vec_id")
+    return stored(dealt.mapInArrow(blocks, "block bigint, vec_id bigint, v array<double>, bound double, "
+                                           "centre array<double>, radius double"), "vector-blocks")
 
 
 def _within_bounds(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
