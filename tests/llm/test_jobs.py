@@ -62,6 +62,14 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_components_over_several_blocks_of_links(spark, monkeypatch):
+    monkeypatch.setattr("shopledger.llm.components.BLOCK", 60)
+    links = [(i, i + 2) for i in range(0, 150)] + [(-7, 40), (500, 500), (None, 3)]
+    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    assert sorted(map(tuple, found)) == sorted(
+        [(-7, -7), *((i, -7) for i in range(0, 152, 2)), *((i, 1) for i in range(1, 152, 2))])
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, k) for k in range(101, 130)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
