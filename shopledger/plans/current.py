@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.plans import ingest
+from shopledger.session import run_folder
+from shopledger.sources.merged import merge_into
 from shopledger.sources.tables import ExportTables
 
 SUM_TYPE = "decimal(28,6)"
@@ -86,15 +88,6 @@ def resolve_latest_line(candidates: DataFrame) -> DataFrame:
     )
 
 
-def merge_traffic(stored: DataFrame | None, incoming_rows: DataFrame) -> DataFrame:
-    cand = traffic_candidates(incoming_rows)
-    if stored is not None:
-        cand = stored.select(*TRAFFIC_KEY, "exported_at", "file_id",
-                             F.lit(None).cast("int").alias("line_no"), *TRAFFIC_MEASURES
-                             ).unionByName(cand)
-    return resolve_latest_line(cand)
-
-
 class CurrentTables:
     """Current revenue, sales, damage and traffic of one export root, built lazily."""
 
@@ -105,25 +98,35 @@ class CurrentTables:
     def of(cls, spark, root: str) -> "CurrentTables":
         return cls(ExportTables(spark, root))
 
-    def revenue(self) -> DataFrame:
+    def revenue_per_file(self) -> DataFrame:
         t = self.tables
         rows = ingest.with_file_time(ingest.conform_revenue(t.revenue_line), t.export_file)
-        return current_summed(rows, REVENUE_KEY, ["amount", "target"])
+        return per_file_sums(rows, REVENUE_KEY, ["amount", "target"])
 
-    def sales(self) -> DataFrame:
+    def sales_per_file(self) -> DataFrame:
         t = self.tables
         rows, _ = ingest.conform_unit_sales(t.unit_sale_line, t.export_file)
-        return current_summed(rows, SALES_KEY, ["quantity", "cost"])
+        return per_file_sums(rows, SALES_KEY, ["quantity", "cost"])
 
-    def damage(self) -> DataFrame:
+    def damage_per_file(self) -> DataFrame:
         t = self.tables
-        rows = ingest.conform_damage(t.damage_line, t.export_file)
-        return current_summed(rows, DAMAGE_KEY, ["quantity"])
+        return per_file_sums(ingest.conform_damage(t.damage_line, t.export_file), DAMAGE_KEY, ["quantity"])
 
-    def traffic(self) -> DataFrame:
+    def traffic_lines(self) -> DataFrame:
         t = self.tables
-        rows = ingest.conform_traffic(t.traffic_line, t.export_file, dedupe=False)
-        return resolve_latest_line(traffic_candidates(rows))
+        return traffic_candidates(ingest.conform_traffic(t.traffic_line, t.export_file, dedupe=False))
+
+    def revenue(self) -> DataFrame:
+        return resolve_latest_file(self.revenue_per_file(), REVENUE_KEY, ["amount", "target"])
+
+    def sales(self) -> DataFrame:
+        return resolve_latest_file(self.sales_per_file(), SALES_KEY, ["quantity", "cost"])
+
+    def damage(self) -> DataFrame:
+        return resolve_latest_file(self.damage_per_file(), DAMAGE_KEY, ["quantity"])
+
+    def traffic(self) -> DataFrame:
+        return resolve_latest_line(self.traffic_lines())
 
 
 REVENUE_COLUMNS = [*REVENUE_KEY, "amount", "target", "file_id", "exported_at", "lines"]
@@ -132,24 +135,37 @@ DAMAGE_COLUMNS = [*DAMAGE_KEY, "quantity", "file_id", "exported_at", "lines"]
 TRAFFIC_COLUMNS = [*TRAFFIC_KEY, *TRAFFIC_MEASURES, "file_id", "exported_at"]
 
 
-def upsert_revenue_restatements(spark, root: str) -> DataFrame:
-    """Current revenue: per (day, department, platform, shop) the latest export's lines."""
-    return CurrentTables.of(spark, root).revenue().select(*REVENUE_COLUMNS)
+def _merged(spark, path: str | None, per_file: DataFrame, key: list[str], measures: list[str]) -> DataFrame:
+    return merge_into(spark, path or run_folder(spark, "current"), per_file,
+                      lambda rows: resolve_latest_file(rows, key, measures))
+
+
+def upsert_revenue_restatements(spark, root: str, path: str | None = None) -> DataFrame:
+    """Merge revenue exports into the current table at ``path`` (by default a new one) and return it.
+
+    Per (day, department, platform, shop) the latest export's lines stay.  ``root`` may hold all
+    exports or only new ones; merging a file again changes nothing.
+    """
+    return _merged(spark, path, CurrentTables.of(spark, root).revenue_per_file(), REVENUE_KEY,
+                   ["amount", "target"]).select(*REVENUE_COLUMNS)
 
 
-def upsert_unit_sales_restatements(spark, root: str) -> DataFrame:
-    """Current sales: per (department, day, platform, shop, product) the latest export's lines."""
-    return CurrentTables.of(spark, root).sales().select(*SALES_COLUMNS)
+def upsert_unit_sales_restatements(spark, root: str, path: str | None = None) -> DataFrame:
+    """The same for sales, per (department, day, platform, shop, product)."""
+    return _merged(spark, path, CurrentTables.of(spark, root).sales_per_file(), SALES_KEY,
+                   ["quantity", "cost"]).select(*SALES_COLUMNS)
 
 
-def upsert_damage_restatements(spark, root: str) -> DataFrame:
-    """Current damage: per (department, day, platform, shop, product) the latest export's lines."""
-    return CurrentTables.of(spark, root).damage().select(*DAMAGE_COLUMNS)
+def upsert_damage_restatements(spark, root: str, path: str | None = None) -> DataFrame:
+    """The same for damage, per (department, day, platform, shop, product)."""
+    return _merged(spark, path, CurrentTables.of(spark, root).damage_per_file(), DAMAGE_KEY,
+                   ["quantity"]).select(*DAMAGE_COLUMNS)
 
 
-def upsert_traffic_restatements(spark, root: str) -> DataFrame:
-    """Current traffic: per (shop, day, department, product, channel) the latest exported line."""
-    return CurrentTables.of(spark, root).traffic().select(*TRAFFIC_COLUMNS)
+def upsert_traffic_restatements(spark, root: str, path: str | None = None) -> DataFrame:
+    """The same for traffic: per (shop, day, department, product, channel) the latest exported line stays."""
+    return merge_into(spark, path or run_folder(spark, "current"), CurrentTables.of(spark, root).traffic_lines(),
+                      resolve_latest_line).select(*TRAFFIC_COLUMNS)
 
 
 # -------------------------------------------------------- reference SQL

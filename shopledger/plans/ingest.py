@@ -20,6 +20,7 @@ from shopledger.functions.clean import (
     clean_text, header_names, is_number, parse_day, parse_number,
 )
 from shopledger.plans import duckdb_rules as q
+from shopledger.session import run_folder
 from shopledger.sources.sinks import write_report
 from shopledger.sources.tables import ExportTables
 
@@ -178,72 +179,48 @@ TRAFFIC_COLUMNS = ["file_id", "line_no", "shop", "day", "date_text", "department
                    "channel", "visitors", "visitor_value", "order_value", "conversion_rate", "amount"]
 
 
-def ingest_revenue_exports(spark, root: str) -> DataFrame:
-    """Typed revenue lines of every export under ``root``."""
-    return conform_revenue(ExportTables(spark, root).revenue_line).select(*REVENUE_COLUMNS)
+def _curated(spark, rows: DataFrame, path: str, columns: list[str], **partitions: Column) -> DataFrame:
+    """Write ``rows`` in folders by ``partitions`` and return them as stored."""
+    write_report(rows.select(*columns).withColumns(partitions).hint("rebalance", *map(F.col, partitions)),
+                 path, list(partitions))
+    return spark.read.parquet(path).select(*columns)
 
 
-def ingest_unit_sales_exports(spark, root: str) -> DataFrame:
-    """Typed sales lines with their file's department; quarantined files left out."""
-    t = ExportTables(spark, root)
-    sales, _ = conform_unit_sales(t.unit_sale_line, t.export_file)
-    return sales.select(*SALES_COLUMNS)
-
-
-def unit_sales_quarantine(spark, root: str) -> DataFrame:
-    """Lines of sales files whose header lacks a required column, with the missing names."""
-    t = ExportTables(spark, root)
-    return conform_unit_sales(t.unit_sale_line, t.export_file)[1]
-
-
-def ingest_damage_exports(spark, root: str) -> DataFrame:
-    """Typed monthly damage lines with their file's department, signs intact."""
-    t = ExportTables(spark, root)
-    return conform_damage(t.damage_line, t.export_file).select(*DAMAGE_COLUMNS)
-
+def ingest_revenue_exports(spark, root: str, out: str | None = None) -> DataFrame:
+    """Store the typed revenue lines of every export under ``root`` by month, and return them.
 
-def ingest_traffic_exports(spark, root: str) -> DataFrame:
-    """Typed storefront traffic lines with the shop of their file."""
-    t = ExportTables(spark, root)
-    return conform_traffic(t.traffic_line, t.export_file).select(*TRAFFIC_COLUMNS)
+    This and the other curated tables go to a new folder in ``out``, by default one of the run's own.
+    """
+    return _curated(spark, conform_revenue(ExportTables(spark, root).revenue_line),
+                    f"{out or run_folder(spark, 'curated')}/revenue", REVENUE_COLUMNS, month=F.trunc("day", "month"))
 
 
-def store_curated_facts(spark, root: str, out: str) -> dict[str, str]:
-    """Write the four conformed facts (and the quarantine) under ``out``.
+def ingest_unit_sales_exports(spark, root: str, out: str | None = None) -> DataFrame:
+    """Store typed sales lines by department and year, and return them.
 
-    Revenue is partitioned by month of day, sales by department and year,
-    damage and traffic by department and month; quarantined sales lines are
-    written aside with their file and missing names.  Returns the paths.
+    Lines of files that lack a required column go to ``sales_quarantine`` beside them, with the missing names.
     """
-    t = ExportTables(spark, root)
+    t, out = ExportTables(spark, root), out or run_folder(spark, "curated")
     sales, quarantine = conform_unit_sales(t.unit_sale_line, t.export_file)
-    plan = {
-        "revenue": (curated_revenue(conform_revenue(t.revenue_line).select(*REVENUE_COLUMNS)), ["month"]),
-        "sales": (curated_by_department_year(sales.select(*SALES_COLUMNS)), ["department", "year"]),
-        "damage": (curated_by_department_month(conform_damage(t.damage_line, t.export_file).select(*DAMAGE_COLUMNS)),
-                   ["department", "month"]),
-        "traffic": (curated_by_department_month(conform_traffic(t.traffic_line, t.export_file)
-                                                .select(*TRAFFIC_COLUMNS)), ["department", "month"]),
-        "sales_quarantine": (quarantine, []),
-    }
-    paths = {}
-    for name, (df, parts) in plan.items():
-        paths[name] = f"{out}/{name}"
-        write_report(df, paths[name], parts)
-    return paths
-
+    write_report(quarantine, f"{out}/sales_quarantine")
+    return _curated(spark, sales, f"{out}/sales", SALES_COLUMNS,
+                    department=F.col("department"), year=F.year("day"))
 
-def curated_revenue(df: DataFrame) -> DataFrame:
-    """Revenue rows with the month partition column (first day of the day's month)."""
-    return df.withColumn("month", F.trunc("day", "month"))
 
-
-def curated_by_department_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("month", F.trunc("day", "month"))
+def ingest_damage_exports(spark, root: str, out: str | None = None) -> DataFrame:
+    """Store typed monthly damage lines by department and month, signs intact, and return them."""
+    t = ExportTables(spark, root)
+    return _curated(spark, conform_damage(t.damage_line, t.export_file),
+                    f"{out or run_folder(spark, 'curated')}/damage", DAMAGE_COLUMNS,
+                    department=F.col("department"), month=F.trunc("day", "month"))
 
 
-def curated_by_department_year(df: DataFrame) -> DataFrame:
-    return df.withColumn("year", F.year("day"))
+def ingest_traffic_exports(spark, root: str, out: str | None = None) -> DataFrame:
+    """Store typed storefront traffic lines by department and month, and return them."""
+    t = ExportTables(spark, root)
+    return _curated(spark, conform_traffic(t.traffic_line, t.export_file),
+                    f"{out or run_folder(spark, 'curated')}/traffic", TRAFFIC_COLUMNS,
+                    department=F.col("department"), month=F.trunc("day", "month"))
 
 
 # ------------------------------------------------------ header checks

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -35,3 +38,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not d:
         raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared location")
     return d
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name for one run under the shared checkpoint folder.
+
+    Only a local session without a checkpoint folder gets a temporary one.
+    """
+    sc = spark.sparkContext
+    unset = not (sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+    if unset and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shopledger-"))
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"

@@ -3,11 +3,14 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopledger.plans.current import (
-    SALES_KEY, current_summed, merge_summed, per_file_sums, resolve_latest_line, traffic_candidates,
+    SALES_KEY, current_summed, merge_summed, per_file_sums, resolve_latest_file, resolve_latest_line,
+    traffic_candidates,
 )
+from shopledger.sources import merged
 
 T0 = dt.datetime(2026, 7, 1, 9, 0)
 T1 = dt.datetime(2026, 8, 1, 9, 0)
@@ -73,3 +76,20 @@ def test_traffic_takes_the_last_line_of_the_latest_file(spark):
     out = {r.product: r for r in resolve_latest_line(traffic_candidates(rows)).collect()}
     assert out["all"].visitors == Decimal(30) and out["all"].file_id == 2
     assert out["550g"].visitors == Decimal(3)
+
+
+def test_stored_table_takes_late_files_and_ignores_reruns_and_crashes(spark, scratch, monkeypatch):
+    rows, path, m = _sales(spark), f"{scratch}/current", ["quantity", "cost"]
+    per = per_file_sums(rows, SALES_KEY, m)
+    resolve = lambda df: resolve_latest_file(df, SALES_KEY, m)
+    norm = lambda df: sorted(map(tuple, df.select(*SALES_KEY, *m, "file_id", "lines").collect()), key=str)
+    early, late = per.where("file_id in (1, 3)"), per.where("file_id in (2, 4)")
+    assert norm(merged.merge_into(spark, path, early, resolve)) == norm(resolve(early))
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        def crash(*args):
+            raise RuntimeError("simulated loss before the merge is recorded")
+        broken.setattr(merged, "_record", crash)
+        merged.merge_into(spark, path, late, resolve)
+    assert norm(merged.read_merged(spark, path, resolve(per).schema)) == norm(resolve(early))
+    for files in (late, late, early):  # the last two are merged again
+        assert norm(merged.merge_into(spark, path, files, resolve)) == norm(resolve(per))

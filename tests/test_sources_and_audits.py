@@ -53,16 +53,32 @@ def test_range_filter_reaches_the_scan(spark, scratch, small_root):
     assert "PushedFilters: [IsNotNull(day), GreaterThanOrEqual(day" in plan
 
 
-def test_curated_facts_round_trip(spark, scratch, small_root):
+def test_curated_sales_are_stored_with_their_quarantine(spark, scratch, small_root):
     from shopledger.plans import ingest
-    paths = ingest.store_curated_facts(spark, small_root, scratch)
-    back = spark.read.parquet(paths["sales"])
-    assert set(back.columns) >= {"department", "year", "day", "quantity"}
-    direct = ingest.ingest_unit_sales_exports(spark, small_root)
-    assert back.drop("year").select(*direct.columns).exceptAll(direct).count() == 0
-    assert back.count() == direct.count()
-    rev = spark.read.parquet(paths["revenue"])
-    assert rev.count() == ingest.ingest_revenue_exports(spark, small_root).count()
+    from shopledger.sources.tables import ExportTables
+    returned = ingest.ingest_unit_sales_exports(spark, small_root, scratch)
+    stored = spark.read.parquet(f"{scratch}/sales")
+    assert set(stored.columns) >= {"department", "year", "day", "quantity"}
+    t = ExportTables(spark, small_root)
+    sales, quarantine = ingest.conform_unit_sales(t.unit_sale_line, t.export_file)
+    direct = sales.select(*returned.columns)
+    assert returned.exceptAll(direct).count() == 0 and direct.exceptAll(returned).count() == 0
+    assert spark.read.parquet(f"{scratch}/sales_quarantine").count() == quarantine.count()
+
+
+def test_sales_file_without_a_required_column_is_set_aside(spark, scratch):
+    import datetime as dt
+    from shopledger.plans import ingest
+    from shopledger.sources.tables import SCHEMAS
+    files = [(1, "a.csv", "sales", "常温", None, dt.datetime(2026, 6, 1), "统计日期,平台,子平台,产品名称,销售数量"),
+             (2, "b.csv", "sales", "常温", None, dt.datetime(2026, 6, 2), "统计日期,平台,产品名称,销售数量")]
+    lines = [(1, 2, "2026-05-01", "天猫", "s", "p", "3", "9"), (2, 2, "2026-05-01", "天猫", None, "p", "4", None)]
+    for name, rows in (("export_file", files), ("unit_sale_line", lines)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{scratch}/in/{name}.parquet")
+    kept = ingest.ingest_unit_sales_exports(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert [(r.file_id, r.quantity, r.cost) for r in kept] == [(1, 3, 0)]
+    aside = spark.read.parquet(f"{scratch}/out/sales_quarantine").collect()
+    assert [(r.file_id, r.missing) for r in aside] == [(2, ["子平台"])]
 
 
 def test_revenue_filter_and_cascade(spark):
