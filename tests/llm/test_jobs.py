@@ -101,6 +101,22 @@ def test_passage_inside_other_paragraphs_is_found(spark):
     assert {r.doc_id for r in found if not r.removed} == {0}
 
 
+def test_passage_wrapped_into_short_lines_is_found_to_its_ends(spark):
+    rng = random.Random(18)
+    words = prose(rng, 60).split()
+    wrapped = "\n".join(" ".join(words[i:i + 8]) for i in range(0, 60, 8))
+    changed = " ".join([*words[:30], "changed", *words[31:]])
+    rows = [(i, f"{prose(rng, 30 + i)}\n{wrapped if i % 2 else ' '.join(words)}\n{prose(rng, 20)}") for i in range(4)]
+    rows += [(4, f"{prose(rng, 50)} {changed} {prose(rng, 9)}"), (5, " ".join([prose(rng, 40), *words[:24], prose(rng, 40)])),
+             (6, " ".join([prose(rng, 40), *words[35:], prose(rng, 40)])), (3, rows[3][1])]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    texts = {}
+    for r in sorted(found, key=lambda r: r.start):
+        texts.setdefault(r.doc_id, []).extend(dict(rows)[r.doc_id][r.start:r.end].split())
+    assert texts == {**{i: words for i in range(4)}, 4: words[:30] + words[31:], 6: words[35:]}
+    assert all(r.first_doc_id == 0 and r.removed == (r.doc_id > 0) for r in found)
+
+
 def test_mixture_follows_its_weights(spark):
     rng = random.Random(2)
     sizes = {"a": 700, "b": 200, "c": 60, None: 60}
