@@ -90,25 +90,31 @@ def daily_sales_forecast(current: DataFrame, horizon: int = 14, level_days: int
                       "level", "weekday_factor", applied.alias("campaign_factor"))
 
 
-def weekly_shapes(current: DataFrame, year: int) -> DataFrame:
-    """Per product: units per week of ``year`` (weeks 0-52) divided by the sum of their absolute values.
+def weekly_shapes(current: DataFrame) -> DataFrame:
+    """Per product: mean units per week of the year (weeks 0-52) divided by the sum of their absolute values.
 
-    A product without sales in that year has a curve of zeros.
+    The mean is over all years from the first to the last day of ``current``; a week that these days
+    cover in part counts by its days.  ``total_quantity`` is the sum of all sales.
     """
-    weekly = valid_days(current).groupBy("product", F.floor((F.dayofyear("day") - 1) / 7).cast("int").alias("week")).agg(
-        F.sum(F.when(F.year("day") == year, F.col("quantity")).otherwise(0)).cast("double").alias("q"))
-    wide = weekly.groupBy("product").pivot("week", list(range(53))).agg(F.first("q")).fillna(0.0)
+    week = F.floor((F.dayofyear("day") - 1) / 7).cast("int").alias("week")
+    sales = valid_days(current)
+    covered = sales.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a is not null") \
+        .select(F.explode(F.sequence("a", "b")).alias("day")).groupBy(week).agg(F.count("*").alias("days"))
+    weekly = sales.groupBy("product", week).agg(F.sum("quantity").cast("double").alias("units")).join(covered, "week")
+    length = F.when(F.col("week") < 52, 7).otherwise(1)
+    wide = weekly.withColumn("q", F.col("units") * length / F.col("days")) \
+        .withColumn("total", F.sum("units").over(Window.partitionBy("product"))) \
+        .groupBy("product", "total").pivot("week", list(range(53))).agg(F.first("q")).fillna(0.0)
     week_cols = [str(w) for w in range(53)]
-    total = sum((F.col(f"`{c}`") for c in week_cols), F.lit(0.0))
     moved = sum((F.abs(f"`{c}`") for c in week_cols), F.lit(0.0))
-    wide = wide.withColumn("total_quantity", total).withColumn("moved", F.when(moved > 0, moved).otherwise(1.0))
+    wide = wide.withColumnRenamed("total", "total_quantity").withColumn("moved", F.when(moved > 0, moved).otherwise(1.0))
     active = sum((F.when(F.col(f"`{c}`") != 0, 1).otherwise(0) for c in week_cols), F.lit(0))
     return wide.select("product", "total_quantity", active.alias("active_weeks"),
                        F.array(*[(F.col(f"`{c}`") / F.col("moved")) for c in week_cols]).alias("shape"))
 
 
-def product_demand_clusters(current: DataFrame, year: int = 2025, k: int = 4, max_iter: int = 100,
-                            tol: float = 1e-6, seed: int = 7) -> DataFrame:
+def product_demand_clusters(current: DataFrame, k: int = 4, max_iter: int = 100, tol: float = 1e-6,
+                            seed: int = 7) -> DataFrame:
     """Cluster products by the shape of their weekly sales curve with k-means.
 
     Assignment and centre updates repeat until the centres move less than
@@ -118,7 +124,7 @@ def product_demand_clusters(current: DataFrame, year: int = 2025, k: int = 4, ma
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
-    shapes = weekly_shapes(current, year).withColumn("features", array_to_vector("shape"))
+    shapes = weekly_shapes(current).withColumn("features", array_to_vector("shape"))
     model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(shapes)
     if model.summary.numIter >= max_iter:
@@ -138,5 +144,5 @@ def daily_sales_forecast_job(spark, root: str) -> DataFrame:
 
 
 def product_demand_clusters_job(spark, root: str) -> DataFrame:
-    """Products grouped by the shape of their weekly sales curve over 2025."""
+    """Products grouped by the shape of their weekly sales curve over all years."""
     return product_demand_clusters(CurrentTables.of(spark, root).sales())

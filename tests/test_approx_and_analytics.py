@@ -110,3 +110,15 @@ def test_products_without_sales_in_the_year_are_clustered_too(spark):
              ("常温", dt.date(2025, 3, 1), "天猫", "s", "returned", Decimal(-4), Decimal(0))]
     found = analytics.product_demand_clusters(spark.createDataFrame(rows, SALES), k=2).collect()
     assert {r["product"] for r in found} == {f"p{p}" for p in range(6)} | {"new", "returned"}
+
+
+def test_weekly_curves_are_means_over_all_years(spark):
+    def sold(product, day, quantity):
+        return "常温", day, "天猫", "s", product, Decimal(quantity), Decimal(0)
+
+    rows = [sold("old", dt.date(2025, 1, 1), 10), sold("old", dt.date(2026, 1, 2), 30), sold("old", dt.date(2025, 7, 2), 20),
+            sold("new", dt.date(2026, 2, 5), 6), sold("new", dt.date(2026, 3, 11), 2)]
+    found = {r["product"]: r for r in analytics.weekly_shapes(spark.createDataFrame(rows, SALES)).collect()}
+    assert {w: round(x, 9) for w, x in enumerate(found["old"]["shape"]) if x} == {0: 0.5, 26: 0.5}
+    assert {w: round(x, 9) for w, x in enumerate(found["new"]["shape"]) if x} == {5: 0.75, 9: 0.25}
+    assert found["old"].total_quantity == 60 and found["new"].active_weeks == 2
