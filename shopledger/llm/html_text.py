@@ -3,7 +3,8 @@
 Text belongs to the path of tags from the page's root to it.  Article paths hold long texts with
 punctuation, boilerplate paths short ones without.  Both ratios are smoothed over
 neighbouring paths, fused and compared with the page's mean; the paths above it show which element
-holds the article, and all its blocks are taken except those of menus, adverts and the like.
+holds the article, and all its blocks are taken except those of menus, adverts and the like.  Without an
+article or main element, titles and sections beside the long texts are taken too.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ _ALWAYS_KEPT = frozenset(("html", "body", "article", "main"))
 SECTIONS = frozenset(("article", "main", "section", "div", "td", "body", "html"))
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter output
     picture q ruby rb rt rp s samp small span strike strong sub sup time tt u var wbr br""".split())
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: Outside a section of their own, these belong to the text beside them; bare lists may be menus.
+_TEXT_TAGS = _HEADINGS | frozenset("p blockquote pre table dl figure".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A start tag of the first kind ends an open element of the second.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"),
@@ -133,14 +137,39 @@ def main_text(page: str | None) -> str:
     scores = path_scores(found)
     mean = sum(scores.values()) / max(1, len(scores))
     content = [b.path for b in found if scores[tuple(tag for _, tag in b.path)] >= mean * 0.999]
-    articles = [p for p in content if any(tag in ("article", "main") for _, tag in p)]
-    shared = list((articles or content or [()])[0])
-    for path in articles or content:
+    articles = {element for path in content if (element := _article(path))}
+    if articles:
+        return "\n".join(b.text for b in found if not articles.isdisjoint(b.path))
+    shared = list((content or [()])[0])
+    for path in content:
         while tuple(shared) != path[:len(shared)]:
             shared.pop()
     while shared and shared[-1][1] not in SECTIONS:
         shared.pop()
-    return "\n".join(b.text for b in found if b.path[:len(shared)] == tuple(shared))
+    taken = _with_neighbours(found, tuple(shared))
+    return "\n".join(b.text for b, is_taken in zip(found, taken) if is_taken)
+
+
+def _article(path: tuple[tuple[int, str], ...]) -> tuple[int, str] | None:
+    """The outermost article element of a path, or else its outermost main element."""
+    return next((e for tag in ("article", "main") for e in path if e[1] == tag), None)
+
+
+def _with_neighbours(found: list[Block], container: tuple[tuple[int, str], ...]) -> list[bool]:
+    """Which blocks lie in the container or beside it or an element around it, as part of the same article.
+
+    Beside it, sections with a heading belong to the article, and so do headings, paragraphs and tables
+    without a section of their own.
+    """
+    titled = {e for b in found if any(tag in _HEADINGS for _, tag in b.path) for e in b.path}
+    taken = []
+    for block in found:
+        depth = 0
+        while depth < min(len(container), len(block.path)) and block.path[depth] == container[depth]:
+            depth += 1
+        beside = block.path[depth] if depth < len(block.path) else None
+        taken.append(depth == len(container) or beside is None or beside in titled or beside[1] in _TEXT_TAGS)
+    return taken
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

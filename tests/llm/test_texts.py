@@ -100,6 +100,16 @@ def test_main_text_keeps_the_article_only():
     assert html_text.main_text("<body><nav>Menu</nav><p>Plain words, here.</p></body>") == "Plain words, here."
 
 
+def test_main_text_keeps_titles_and_short_sections():
+    long = "<p>" + "A long sentence, with several parts; and an end. " * 5 + "</p>"
+    inner = f"<h1>Title</h1><div>{long}{long}</div><section><h2>Parts</h2><ul><li>Flour<li>Eggs</ul></section>"
+    text = "A long sentence, with several parts; and an end. " * 5
+    expected = "\n".join(["Title", text.strip(), text.strip(), "Parts", "Flour", "Eggs"])
+    menu = "<div><ul><li>Home<li>News</ul></div>"
+    for tag in ("article", "main", "div"):
+        assert html_text.main_text(f"<body>{menu}<{tag}>{inner}</{tag}></body>") == expected
+
+
 @given(st.lists(st.integers(1, 50), min_size=1, max_size=40))
 def test_best_fit_takes_the_tightest_bin(sizes):
     sizes, free, expected = sorted(sizes, reverse=True), [], []
