@@ -49,13 +49,22 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates; rows without an id all stay.
+    """``docs`` with one row of each group of near duplicates; rows without an id all stay.
 
-    Of rows that repeat an id, every copy of the same row but one goes.
+    Every text of an id is judged on its own.  The smallest id of a group stays, and of rows that repeat
+    its id and text any one.
     """
-    kept = stored(near_duplicates(docs, rule).where("kept").select(F.col("doc_id").alias("_kept_id")), "kept")
-    return docs.join(kept, F.col("doc_id") == F.col("_kept_id"), "left") \
-        .where("_kept_id is not null or doc_id is null").drop("_kept_id")
+    key = F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    keyed = docs.where("doc_id is not null").select(key.alias("key"), F.col("doc_id").cast("bigint").alias("doc_id"))
+    ids = stored(keyed.groupBy("key").agg(F.min("doc_id").alias("id"), F.count("*").alias("n_rows")), "ids")
+    groups = near_duplicates(docs.where("doc_id is not null").select(key.alias("doc_id"), "text"), rule)
+    kept = stored(groups.join(ids, F.col("doc_id") == F.col("key")).groupBy("component_id").agg(
+        F.min(F.struct("id", "key", "n_rows")).alias("kept"))
+        .select(F.col("kept.key").alias("_kept_key"), F.col("kept.n_rows").alias("_n_rows")), "kept")
+    found = docs.join(kept, F.when(F.col("doc_id").isNotNull(), key) == F.col("_kept_key"), "left") \
+        .where("_kept_key is not null or doc_id is null")
+    repeated = found.where("_n_rows > 1").dropDuplicates(["_kept_key"])
+    return found.where("_n_rows is null or _n_rows = 1").union(repeated).drop("_kept_key", "_n_rows")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

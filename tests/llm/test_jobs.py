@@ -62,6 +62,15 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_one_row_of_each_group_stays_and_texts_of_one_id_are_judged_apart(spark):
+    rng = random.Random(9)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a), (3, a), (3, b), (4, c), (4, c), (5, None), (5, None), (None, a), (None, a)]
+    found = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(1, a), (3, b), (4, c), (5, None), (None, a), (None, a)], key=str)
+
+
 def test_components_over_several_blocks_of_links(spark, monkeypatch):
     monkeypatch.setattr("shopledger.llm.components.BLOCK", 60)
     links = [(i, i + 2) for i in range(0, 150)] + [(-7, 40), (500, 500), (None, 3)]
