@@ -88,9 +88,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()) -
 
     At most ``voting.sample`` of them are used, picked by a hash of their id.  Rows
     for which ``held_out`` is true are never used.  Without any labelled document every score is 0.5.
+    Of rows that repeat an id, one counts: that with the smallest label or text.
     """
     known = stored(labels.where(F.col("quality").isin(0, 1) & ~held_out("doc_id"))
-                   .select("doc_id", F.col("quality").cast("double").alias("label"))
+                   .groupBy("doc_id").agg(F.min(F.col("quality").cast("double")).alias("label"))
                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(voting.sample), "labelled")
 
     def rows(batches):
@@ -103,6 +104,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()) -
                 row += len(counts)
 
     sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(known), "doc_id") \
+        .groupBy("doc_id").agg(F.min("label").alias("label"), F.min("text").alias("text")) \
         .select("label", "text").mapInArrow(rows, "label double, counts array<float>").toArrow()
     labels_ = sample["label"].to_numpy()
     counts = sample["counts"].combine_chunks().flatten().to_numpy().reshape(len(labels_), _PAIRS + 1)

@@ -1,7 +1,7 @@
 """Words and word shingles of whole Arrow text columns as 64-bit hashes.
 
-Texts are read as UTF-8 bytes straight from Arrow's buffers and handled a few
-megabytes at a time, so memory is bounded by the longest single text.  ASCII
+Texts are read as UTF-8 bytes straight from Arrow's buffers and handled a quarter of a
+megabyte at a time, each text whole, so memory is bounded by the longest single text.  ASCII
 capitals hash like their small letters; other characters keep their case.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 256 << 10
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.arange(256)
 
