@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopledger.operators.scans import CHUNK, beside, in_chunks
+
 
 def position(order: Sequence[Column | str], by: Sequence[str] = ()) -> Column:
     """1-based row number in the given order within ``by``."""
@@ -39,17 +41,19 @@ def trailing_sum(df: DataFrame, columns: Sequence[str], by: Sequence[str], days:
 
 def run_spans(df: DataFrame, columns: Sequence[str], order: str = "position", suffix: str = "_span") -> DataFrame:
     """Merged-cell spans: a run of equal adjacent values gets its length on its
-    first row and 0 elsewhere, each column on its own."""
-    w = Window.orderBy(order)
-    for c in columns:
-        change = F.when(F.lag(c).over(w).eqNullSafe(F.col(c)), 0).otherwise(1)
-        df = df.withColumn(f"__start_{c}", change)
-        df = df.withColumn(f"__run_{c}", F.sum(f"__start_{c}").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        size = F.count(F.lit(1)).over(Window.partitionBy(f"__run_{c}"))
-        df = df.withColumn(c + suffix, F.when(F.col(f"__start_{c}") == 1, size).otherwise(0).cast("int"))
-        df = df.drop(f"__start_{c}", f"__run_{c}")
-    return df
+    first row and 0 elsewhere, each column on its own.
 
+    ``order`` numbers the rows from 1 without gaps.  Rows are scanned in chunks, and a run may cross their borders.
+    """
+    chunks = in_chunks(df, [order])
+    rows = beside(chunks, [order], columns, -1, "_before")
+    last = chunks.agg(F.max(order).alias("_last"))
+    for c in columns:
+        starts = rows.where(F.col("_before").isNull() | ~F.col(f"_before.{c}").eqNullSafe(F.col(c)))
+        spans = beside(starts.select(CHUNK, order), [order], [order], 1, "_next").crossJoin(F.broadcast(last)).select(
+            order, (F.coalesce(f"_next.{order}", F.col("_last") + 1) - F.col(order)).cast("int").alias(c + suffix))
+        rows = rows.join(spans, order, "left").fillna(0, [c + suffix])
+    return rows.drop("_before", CHUNK)
 
 
 def bucketed_position(df: DataFrame, by: Sequence[str], bucket: Sequence[Column], bucket_names: Sequence[str],

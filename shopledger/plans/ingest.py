@@ -21,7 +21,7 @@ from shopledger.functions.clean import (
 )
 from shopledger.plans import duckdb_rules as q
 from shopledger.session import run_folder
-from shopledger.sources.sinks import write_report
+from shopledger.sources.sinks import read_report, write_report
 from shopledger.sources.tables import ExportTables
 
 # Required header names per export kind; each entry lists accepted spellings.
@@ -181,9 +181,9 @@ TRAFFIC_COLUMNS = ["file_id", "line_no", "shop", "day", "date_text", "department
 
 def _curated(spark, rows: DataFrame, path: str, columns: list[str], **partitions: Column) -> DataFrame:
     """Write ``rows`` in folders by ``partitions`` and return them as stored."""
-    write_report(rows.select(*columns).withColumns(partitions).hint("rebalance", *map(F.col, partitions)),
-                 path, list(partitions))
-    return spark.read.parquet(path).select(*columns)
+    rows = rows.select(*columns)
+    write_report(rows.withColumns(partitions).hint("rebalance", *map(F.col, partitions)), path, list(partitions))
+    return read_report(spark, path, rows.schema).select(*columns)
 
 
 def ingest_revenue_exports(spark, root: str, out: str | None = None) -> DataFrame:

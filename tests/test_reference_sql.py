@@ -5,11 +5,17 @@ import os
 import pytest
 
 from shopledger.plans import (
-    audits, current, damage, incremental, ingest, revenue, sales, traffic, yoy,
+    audits, campaign, choices, current, damage, display_order, incremental, ingest, revenue, sales, traffic, yoy,
 )
 from tests.helpers import assert_same, duck
 
 PAIRS = [
+    (campaign.campaign_completion_report, campaign.CAMPAIGN_COMPLETION_REPORT_SQL),
+    (campaign.board_crosstabs_job, campaign.BOARD_CROSSTABS_SQL),
+    (campaign.product_price_response, campaign.PRODUCT_PRICE_RESPONSE_SQL),
+    (choices.sales_board_all_choices, choices.SALES_BOARD_ALL_CHOICES_SQL),
+    (choices.traffic_board_all_choices, choices.TRAFFIC_BOARD_ALL_CHOICES_SQL),
+    (display_order.facts_in_display_order, display_order.FACTS_IN_DISPLAY_ORDER_SQL),
     (ingest.ingest_revenue_exports, ingest.INGEST_REVENUE_SQL),
     (ingest.ingest_unit_sales_exports, ingest.INGEST_UNIT_SALES_SQL),
     (ingest.ingest_damage_exports, ingest.INGEST_DAMAGE_SQL),

@@ -141,3 +141,40 @@ def test_stored_reports_keep_blank_and_null_partition_values(spark, scratch):
     assert (summary.rows_written, summary.rows_read, summary.columns_match, summary.contents_match) == (3, 3, True, True)
     back = spark.read.parquet(f"{scratch}/t").select("department", "n")
     assert {tuple(r) for r in back.collect()} == {("", 1), (None, 2), ("低温", 3)}
+
+
+def test_quoted_fields_and_malformed_records(spark, scratch):
+    from shopledger.sources.csv_exports import read_setting_aside
+    path = os.path.join(scratch, "sales.csv")
+    with open(path, "w", encoding="utf-8", newline="") as f:  # made-up sales, one with a field too many
+        f.write('﻿日期,平台,子平台,产品,销售数量\r\n2026-08-03,天猫,s1,"奶 ""大"" 盒",2\r\n2026-08-03,天猫,s1,"两\n行,逗号",3\r\n'
+                '2026-08-03,天猫,s1,奶,4,x\r\n\r\n2026-08-03,天猫,s1,"",5\r\n2026-08-03,天猫,s1\r\n2026-08-03,天猫,s1,半"引号,6')
+    rows = sorted((r.product, int(r.quantity)) for r in load_sales(spark, path).collect())
+    assert rows == [("", 0), ("", 5), ("两\n行,逗号", 3), ("半\"引号", 6), ('奶 "大" 盒', 2)]
+    found = {r.record_no: r for r in read_setting_aside(spark, path, os.path.join(scratch, "aside")).collect()}
+    assert [n for n, r in found.items() if r.malformed] == [3] and len(found) == 7 - 1
+    aside = spark.read.parquet(os.path.join(scratch, "aside")).first()
+    assert (aside.record_no, aside.raw) == (3, "2026-08-03,天猫,s1,奶,4,x")
+
+
+def test_a_missing_required_column_stops_reading(spark, scratch):
+    import pytest
+    with open(os.path.join(scratch, "a.csv"), "w", encoding="utf-8") as f:
+        f.write("日期,平台,产品,销售数量\n2026-01-02,天猫,奶,3\n")
+    with pytest.raises(Exception, match="missing required column 子平台"):
+        load_sales(spark, scratch).collect()
+
+
+def test_exports_without_lines_are_stored_and_read_back(spark, scratch):
+    from shopledger.plans import ingest
+    from shopledger.sources.sinks import write_report_tables
+    from shopledger.sources.tables import SCHEMAS
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (ingest.ingest_revenue_exports, ingest.ingest_unit_sales_exports, ingest.ingest_damage_exports,
+                ingest.ingest_traffic_exports):
+        found = job(spark, scratch, f"{scratch}/out-{job.__name__}")
+        assert found.count() == 0 and "day" in found.columns
+    empty = spark.createDataFrame([], "department string, n int")
+    summary = write_report_tables(spark, {"t": empty}, f"{scratch}/reports", {"t": ["department"]}).first()
+    assert (summary.rows_read, summary.columns_match, summary.contents_match) == (0, True, True)
