@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -44,12 +45,16 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"),
          "option": ("option",)}
 
+#: Up to the end of a tag.  With a quotation mark too few, that is the next ">" or the page's end.
+_ATTRIBUTES = r"""(?:(?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*+(?:>|\Z))"""
 _TOKEN = re.compile(rf"""
     <!--.*?(?:-->|\Z)
-    | <(?P<raw>{_RAW})\b(?:[^>"']|"[^"]*"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<raw>{_RAW})\b{_ATTRIBUTES}.*?(?:</(?P=raw)\s*>|\Z)
     | <[!?][^>]*(?:>|\Z)
-    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})
     | (?P<text>[^<]+|<)""", re.I | re.S | re.X)
+#: Elements nested deeper than this count as part of the one around them.
+MAX_DEPTH = 100
 _NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PUNCTUATION = re.compile(r"[,.;:!?]")
 
@@ -58,6 +63,10 @@ class Block(NamedTuple):
     path: tuple[tuple[int, str], ...]  # number and tag of every element from the root
     text: str
 
+    @property
+    def tags(self) -> tuple[str, ...]:
+        return tuple(tag for _, tag in self.path)
+
 
 def _skipped(tag: str, attributes: str) -> bool:
     if tag in SKIPPED_TAGS:
@@ -75,26 +84,31 @@ def _skipped(tag: str, attributes: str) -> bool:
 def blocks(page: str) -> list[Block]:
     """Text blocks of a page outside skipped elements, in page order, white space made single."""
     out: list[Block] = []
-    open_: list[tuple[int, str, bool]] = []  # number, tag, whether it or an element around it is skipped
+    open_: list[tuple[str, bool, int]] = []  # tag, whether it or an element around it is skipped, length of path before
+    path: list[tuple[int, str]] = []  # number and tag of the open elements that are not inline
+    n_open: Counter[str] = Counter()
     pending: list[str] = []
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pending)).split())
         pending.clear()
         if text:
-            out.append(Block(tuple((n, t) for n, t, _ in open_ if t not in INLINE), text))
+            out.append(Block(tuple(path[:MAX_DEPTH]), text))
 
     def close(tags: tuple[str, ...], within: frozenset[str] = frozenset()) -> None:
+        if not any(n_open[tag] for tag in tags):
+            return
         for at in range(len(open_) - 1, -1, -1):
-            if open_[at][1] in tags:
-                del open_[at:]
+            if open_[at][0] in tags:
+                n_open.subtract(tag for tag, _, _ in open_[at:])
+                del path[open_[at][2]:], open_[at:]
                 return
-            if open_[at][1] in within:
+            if open_[at][0] in within:
                 return
 
     for number, token in enumerate(_TOKEN.finditer(page)):
         if token["text"]:
-            if not (open_ and open_[-1][2]):
+            if not (open_ and open_[-1][1]):
                 pending.append(token["text"])
         elif token["tag"]:
             tag = token["tag"].lower()
@@ -111,8 +125,11 @@ def blocks(page: str) -> list[Block]:
                 close(_ENDS[tag], frozenset(("ul", "ol", "dl", "table", "select")))
             elif tag not in INLINE:
                 close(("p",), SECTIONS)
-            if tag not in _VOID and not token["attributes"].endswith("/"):
-                open_.append((number, tag, bool(open_ and open_[-1][2]) or _skipped(tag, token["attributes"])))
+            if tag not in _VOID and not token["attributes"].endswith("/>"):
+                open_.append((tag, bool(open_ and open_[-1][1]) or _skipped(tag, token["attributes"]), len(path)))
+                n_open[tag] += 1
+                if tag not in INLINE:
+                    path.append((number, tag))
     flush()
     return out
 
@@ -121,7 +138,7 @@ def path_scores(found: list[Block]) -> dict[tuple[str, ...], float]:
     """Fused and smoothed ratio of every tag path, in the order in which the paths first occur."""
     sums: dict[tuple[str, ...], list[int]] = {}
     for block in found:
-        of_path = sums.setdefault(tuple(tag for _, tag in block.path), [0, 0, 0])
+        of_path = sums.setdefault(block.tags, [0, 0, 0])
         of_path[0] += len(block.text)
         of_path[1] += len(_PUNCTUATION.findall(block.text))
         of_path[2] += 1
@@ -136,7 +153,7 @@ def main_text(page: str | None) -> str:
     found = blocks(page or "")
     scores = path_scores(found)
     mean = sum(scores.values()) / max(1, len(scores))
-    content = [b.path for b in found if scores[tuple(tag for _, tag in b.path)] >= mean * 0.999]
+    content = [b.path for b in found if scores[b.tags] >= mean * 0.999]
     articles = {element for path in content if (element := _article(path))}
     if articles:
         return "\n".join(b.text for b in found if not articles.isdisjoint(b.path))

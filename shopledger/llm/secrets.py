@@ -10,7 +10,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,22 +25,34 @@ ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Unbroken strings with a digit that may hold a secret of unknown format.
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
+#: Unbroken strings that may hold a secret of unknown format.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 WINDOW = 20
+_CAPITAL, _SMALL, _DIGIT, _LETTER = (re.compile(p) for p in ("[A-Z]", "[a-z]", "[0-9]", "[A-Za-z]"))
+#: Letters between digits; a long word with a number behind it has none.
+_AMONG_DIGITS = re.compile(r"[0-9][A-Za-z]+[0-9]")
 
 
 class CharacterClass(NamedTuple):
-    """Runs of these characters count as random from this many bits a character on."""
+    """Runs of these characters that hold all the ``needed`` ones count as random from this many bits a character on."""
 
     run: re.Pattern
+    needed: tuple[re.Pattern, ...]
     bits: float
 
+    def runs(self, text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+        for run in self.run.finditer(text, start, end):
+            if all(n.search(text, *run.span()) for n in self.needed):
+                yield run.span()
+
 
 CLASSES = (
-    CharacterClass(re.compile(r"(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{20,}"), 3.0),
-    CharacterClass(re.compile(r"(?=[^A-Z]*[A-Z])(?=[^a-z]*[a-z])[A-Za-z0-9+/_=-]{20,}"), 3.9),
+    CharacterClass(re.compile(r"[0-9A-Fa-f]{20,}"), (_DIGIT, _LETTER), 3.0),
+    CharacterClass(re.compile(r"[A-Z0-9]{20,}"), (_AMONG_DIGITS,), 3.6),
+    CharacterClass(re.compile(r"[a-z0-9]{20,}"), (_AMONG_DIGITS,), 3.6),
+    CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]{20,}"), (_DIGIT, _CAPITAL, _SMALL), 3.9),
+    CharacterClass(re.compile(r"[A-Za-z]{20,}"), (_CAPITAL, _SMALL), 4.0),
 )
 #: Public identifiers that look random: UUIDs, content hashes with their algorithm, and placeholders.
 ALLOWED = (
@@ -87,13 +101,13 @@ def random_strings(text: str, known: list[tuple[int, int, int]],
                    allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[tuple[int, int, int]]:
     """Random-looking spans outside the ``known`` ones and not on the allow-list."""
     found = []
+    starts, reach = [a for a, _, _ in known], [0, *accumulate((b for _, b, _ in known), max)]
     for candidate in CANDIDATE.finditer(text):
         if any(a.fullmatch(candidate[0]) for a in allowed):
             continue
         for kind in CLASSES:
-            spans = [s for run in kind.run.finditer(text, candidate.start(), candidate.end())
-                     for s in random_runs(text, run.start(), run.end(), kind.bits)]
-            spans = [s for s in spans if not any(a < s[1] and s[0] < b for a, b, _ in known)]
+            spans = [s for run in kind.runs(text, *candidate.span()) for s in random_runs(text, *run, kind.bits)]
+            spans = [s for s in spans if reach[bisect_left(starts, s[1])] <= s[0]]  # no known one overlaps
             if spans:
                 found += [(*s, 3) for s in spans]
                 break

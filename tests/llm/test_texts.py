@@ -1,6 +1,9 @@
 """Single texts, pages and packings, without Spark.  All texts and credentials here are made up for the tests."""
 
+import random
 import re
+import string
+import time
 import uuid
 
 import numpy as np
@@ -74,6 +77,32 @@ def test_random_strings_are_found_unless_allowed():
     assert spans(str(uuid.UUID(int=2**127 + 987654321987654321)).upper())[1] == []
 
 
+def test_random_strings_of_every_character_class_are_found():
+    rng = random.Random(3)
+    for characters in (string.ascii_uppercase + "234567", string.ascii_lowercase + string.digits, string.ascii_letters):
+        made_up = ["".join(rng.choice(characters) for _ in range(40)) for _ in range(500)]
+        assert sum(bool(spans(f"see {s} here")[1]) for s in made_up) >= 450  # letters alone: 94 % at this threshold
+    for plain in ("internationalizationframework2", "GetUserAccountDetailsFromDatabase", "DONAUDAMPFSCHIFFFAHRT1800"):
+        assert spans(plain)[1] == []
+
+
+def test_random_strings_never_overlap_known_ones():
+    random = "q7RfZ2kLx9TbW4mNc8VdY3hJ"  # made up
+    assert spans(f"token={random} {random} x") == ([f"token={random}"], [random])
+
+
+def test_long_strings_and_unclosed_tags_take_linear_time():
+    size = 1 << 20
+    strings = ["0123456789ABCDEF", "0123456789", "abcdefghij", "0123456789abcdef"]
+    pages = ["<a ", "<div>x", "<script ", '<a href="x>', "<b>x</i>", "<li><p>x"]
+    begin = time.process_time()
+    for unit in strings:
+        spans(unit * (size // len(unit)))
+    for unit in pages:
+        html_text.main_text(unit * (size // len(unit)))
+    assert time.process_time() - begin < 120  # hours if it grew with the square
+
+
 @given(st.text(alphabet="ab1Zx", min_size=20, max_size=60), st.floats(0.5, 2.3))
 def test_random_runs_match_windows_counted_anew(text, bits):
     def entropy(part):
