@@ -104,12 +104,14 @@ def pack(sizes: list[int], shards: int) -> list[int]:
     return [*range(alone), *(alone + b for b in best_fit(sizes[alone:], capacity, shards - alone))]
 
 
-def sharded(docs: DataFrame, shards: int = 40) -> DataFrame:
+def sharded(docs: DataFrame, shards: int = 40, spread_repeats: bool = False) -> DataFrame:
     """``docs`` with size, text_crc32, shard and slot.
 
     ``size`` is the text's UTF-8 length plus 16 bytes, a null text counts as empty, and
     rows with equal texts share a shard.  ``slot`` numbers the rows of each shard from 0
     without gaps.  Existing columns of these names are replaced.  Repeated rows each get a slot.
+    With ``spread_repeats`` the slots follow a training order: documents are shuffled, and the repeats of one lie
+    evenly apart.
     """
     docs = docs.drop("size", "text_crc32", "shard", "slot")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -130,7 +132,7 @@ def sharded(docs: DataFrame, shards: int = 40) -> DataFrame:
     rest = placed.where("not _alone").select(F.col("_piece").alias("_bundle"), F.col("shard").alias("_shared"))
     docs = docs.withColumn("_bundle", bundle).join(F.broadcast(alone), "_group", "left") \
         .join(F.broadcast(rest), "_bundle", "left").withColumn("shard", F.coalesce("_own", "_shared"))
-    return _with_slots(docs, 1 + rows // (shards * ROWS_PER_TASK)).drop("_group", "_bundle", "_own", "_shared")
+    return _with_slots(docs, 1 + rows // (shards * ROWS_PER_TASK), spread_repeats).drop("_group", "_bundle", "_own", "_shared")
 
 
 def sharded_documents(spark: SparkSession, root: str, shards: int = 40) -> DataFrame:
@@ -140,13 +142,20 @@ def sharded_documents(spark: SparkSession, root: str, shards: int = 40) -> DataF
         F.lit(None).cast("int").alias("grown_shard"))
 
 
-def _with_slots(docs: DataFrame, parts: int) -> DataFrame:
+def _with_slots(docs: DataFrame, parts: int, spread_repeats: bool) -> DataFrame:
     """Number the rows of each shard, which is split in ``parts`` so that no task holds a whole shard."""
     ids = ["doc_id"] if "doc_id" in docs.columns else []
     docs = docs.withColumn("_part", F.pmod(F.xxhash64("_group", *ids), F.lit(parts)))
     before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = docs.groupBy("shard", "_part").agg(F.count("*").alias("_rows")) \
         .select("shard", "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    place = F.row_number().over(Window.partitionBy("shard", "_part").orderBy(*ids, "_group"))
+    order = [*ids, "_group"]
+    if spread_repeats:
+        repeats = Window.partitionBy("shard", "_part", *order)
+        start = F.pmod(F.xxhash64(*order, F.lit("order")), F.lit(1 << 30)) / (1 << 30)
+        docs = docs.repartition("shard", "_part").withColumn(
+            "_turn", (F.row_number().over(repeats.orderBy("_part")) - 1 + start) / F.count("*").over(repeats))
+        order = ["_turn", *order]
+    place = F.row_number().over(Window.partitionBy("shard", "_part").orderBy(*order))
     return docs.join(offsets, ["shard", "_part"]).withColumn("slot", (F.col("_offset") + place - 1).cast("bigint")) \
-        .drop("_part", "_offset")
+        .drop("_part", "_offset", "_turn")

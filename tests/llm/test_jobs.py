@@ -149,6 +149,15 @@ def test_shards_are_even_and_keep_equal_texts_together(docs, texts):
     assert found["size"].sum() == sum(len((t or "").encode()) + 16 for t in texts)
 
 
+def test_repeats_of_a_document_lie_apart(spark):
+    rows = [(i, f"text {i}") for i in range(900) for _ in range(3 if i < 100 else 1)]
+    found = sharding.sharded(spark.createDataFrame(rows, "doc_id bigint, text string"), 1, spread_repeats=True).toPandas()
+    assert sorted(found.slot) == list(range(len(rows)))
+    repeated = found[found.doc_id < 100].sort_values("slot")
+    assert repeated.groupby("doc_id").slot.diff().min() > 0.2 * len(rows)
+    assert abs(repeated.slot.mean() - found.slot.mean()) < 50
+
+
 def test_nearest_match_all_distances(spark):
     rng = np.random.default_rng(4)
     points = np.round(rng.standard_normal((400, 6)), 1)
