@@ -38,8 +38,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Give every row a shard of near-equal bytes and a place in it."""
-    return sharded(docs)
+    """Give every row a shard of near-equal bytes and a place in it, with the repeats of a document apart."""
+    return sharded(docs, spread_repeats=True)
 
 
 STAGES = [
