@@ -18,7 +18,7 @@ from shopledger.plans import duckdb_rules as q
 from shopledger.plans import ingest
 from shopledger.plans.current import (
     CURRENT_DAMAGE_BODY, CURRENT_REVENUE_CTE, CURRENT_SALES_BODY, CURRENT_TRAFFIC_CTE,
-    SALES_KEY, CurrentTables, per_file_sums,
+    SALES_KEY, CurrentTables,
 )
 from shopledger.sources.tables import ExportTables
 
@@ -75,8 +75,7 @@ def duplicate_detail_keys(tables: ExportTables) -> DataFrame:
 
 def sales_restatement_audit(tables: ExportTables) -> DataFrame:
     """Per file that is current for some sales key: keys replaced and added, units before and after."""
-    rows, _ = ingest.conform_unit_sales(tables.unit_sale_line, tables.export_file)
-    per_file = per_file_sums(rows, SALES_KEY, ["quantity"])
+    per_file = CurrentTables(tables).sales_per_file().drop("cost", "lines")
     ranked = top_k(per_file, SALES_KEY, [F.col("exported_at").desc(), F.col("file_id").desc()], 2, "_r")
     per_key = ranked.groupBy(*SALES_KEY).agg(
         F.max(F.when(F.col("_r") == 1, F.col("file_id"))).alias("file_id"),

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopledger.plans.current import (
-    SALES_KEY, current_summed, merge_summed, per_file_sums, resolve_latest_file, resolve_latest_line,
+    SALES_KEY, CurrentTables, current_summed, merge_summed, per_file_sums, resolve_latest_file, resolve_latest_line,
     traffic_candidates,
 )
 from shopledger.sources import merged
+from shopledger.sources.tables import SCHEMAS, ExportTables
 
 T0 = dt.datetime(2026, 7, 1, 9, 0)
 T1 = dt.datetime(2026, 8, 1, 9, 0)
@@ -93,3 +94,22 @@ def test_stored_table_takes_late_files_and_ignores_reruns_and_crashes(spark, scr
     assert norm(merged.read_merged(spark, path, resolve(per).schema)) == norm(resolve(early))
     for files in (late, late, early):  # the last two are merged again
         assert norm(merged.merge_into(spark, path, files, resolve)) == norm(resolve(per))
+
+
+def _stored_exports(spark, folder):
+    files = [(1, "a.csv", "sales", "常温", None, T0, "日期,平台,子平台,产品,销售数量,销售金额"),
+             (2, "b.csv", "sales", "常温", None, T1, "日期,平台,子平台,产品,销售数量,销售金额")]
+    lines = [(1, 2, "2026-06-01", "天猫", "s1", "p", "2", "10"), (1, 2, "2026-06-01", "天猫", "s1", "p", "2", "10"),
+             (1, 3, "2026-06-01", " 天猫", "s1", "p", "3", "15"), (1, 4, "2026-06-02", "天猫", "s1", "p", "1", "5"),
+             (2, 2, "2026/6/2", "天猫", "s1", "p", "4", "20"), (2, 2, "2026/6/2", "天猫", "s1", "p", "4", "20")]
+    for name, rows in (("export_file", files), ("unit_sale_line", lines)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return ExportTables(spark, folder, spread_lines=False)
+
+
+def test_lines_are_shuffled_once_for_current_sales_and_their_months(spark, scratch):
+    sales = CurrentTables(_stored_exports(spark, scratch)).sales()
+    months = sales.groupBy("department", "platform", "sub_platform", "product", F.trunc("day", "month").alias("month")).agg(
+        F.sum("quantity").alias("quantity"), F.sum("lines").alias("lines"))
+    assert months._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r.quantity, r.lines) for r in months.collect()] == [(Decimal(9), 3)]
