@@ -122,3 +122,11 @@ def test_weekly_curves_are_means_over_all_years(spark):
     assert {w: round(x, 9) for w, x in enumerate(found["old"]["shape"]) if x} == {0: 0.5, 26: 0.5}
     assert {w: round(x, 9) for w, x in enumerate(found["new"]["shape"]) if x} == {5: 0.75, 9: 0.25}
     assert found["old"].total_quantity == 60 and found["new"].active_weeks == 2
+
+
+def test_forecast_reads_the_sales_once(spark, scratch):
+    day = dt.date(2026, 3, 2)
+    spark.createDataFrame([("常温", "天猫", f"p{i % 8}", day + dt.timedelta(days=i), Decimal(i % 7 + 1)) for i in range(80)],
+                          "department string, platform string, product string, day date, quantity decimal(28,6)").write.parquet(f"{scratch}/sales")
+    sales = spark.read.parquet(f"{scratch}/sales")
+    assert not any(f.startswith(f"file://{scratch}") for f in analytics.daily_sales_forecast(sales).inputFiles())
