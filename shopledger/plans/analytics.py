@@ -106,10 +106,11 @@ def weekly_shapes(current: DataFrame) -> DataFrame:
     cover in part counts by its days.  ``total_quantity`` is the sum of all sales.
     """
     week = F.floor((F.dayofyear("day") - 1) / 7).cast("int").alias("week")
-    sales = valid_days(current)
-    covered = sales.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a is not null") \
+    weekly = _stored(valid_days(current).groupBy("product", week).agg(
+        F.sum("quantity").cast("double").alias("units"), F.min("day").alias("a"), F.max("day").alias("b")), "weekly-sales")
+    covered = weekly.agg(F.min("a").alias("a"), F.max("b").alias("b")).where("a is not null") \
         .select(F.explode(F.sequence("a", "b")).alias("day")).groupBy(week).agg(F.count("*").alias("days"))
-    weekly = sales.groupBy("product", week).agg(F.sum("quantity").cast("double").alias("units")).join(covered, "week")
+    weekly = weekly.join(covered, "week")
     length = F.when(F.col("week") < 52, 7).otherwise(1)
     wide = weekly.withColumn("q", F.col("units") * length / F.col("days")) \
         .withColumn("total", F.sum("units").over(Window.partitionBy("product"))) \

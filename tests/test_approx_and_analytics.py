@@ -130,3 +130,10 @@ def test_forecast_reads_the_sales_once(spark, scratch):
                           "department string, platform string, product string, day date, quantity decimal(28,6)").write.parquet(f"{scratch}/sales")
     sales = spark.read.parquet(f"{scratch}/sales")
     assert not any(f.startswith(f"file://{scratch}") for f in analytics.daily_sales_forecast(sales).inputFiles())
+
+
+def test_weekly_curves_read_the_sales_once(spark, scratch):
+    spark.range(80).selectExpr("concat('p', id % 8) product", "date_add(date '2026-03-02', int(id)) day", "cast(id % 7 + 1 as decimal(28,6)) quantity") \
+        .write.parquet(f"{scratch}/sales")
+    shapes = analytics.weekly_shapes(spark.read.parquet(f"{scratch}/sales"))
+    assert shapes.count() == 8 and not any(f.startswith(f"file://{scratch}") for f in shapes.inputFiles())
