@@ -42,8 +42,6 @@ _PROPOSALS = {
 }
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
-#: Settled proposals from which the trees are grown and their thresholds set, at most.
-SAMPLE = 20_000
 #: Share of proposals above a kind's threshold that must be personal data.
 PRECISION = 0.95
 _FEATURES = ("kind_no", "digits", "length", "breaks", "brackets", "checked", "variety", "glued", "sign", "named")
@@ -186,23 +184,33 @@ def _proposed(docs: DataFrame) -> DataFrame:
     return rows.withColumn("label", F.when(by_rule, 1.0).when(wrong, 0.0))
 
 
+# a country code is what the open phone numbers lack, so the trees may not lean on it
+_LEARNT = [f for f in _FEATURES if f != "sign"]
+
+
+def _settled(proposals: DataFrame) -> DataFrame:
+    """All settled proposals; those alike in everything the trees see are one row with their number as ``weight``."""
+    return proposals.where("label is not null") \
+        .groupBy("kind", "label", *_LEARNT, (F.xxhash64("version") % 3 == 0).alias("unseen")) \
+        .agg(F.count("*").cast("double").alias("weight"))
+
+
 def _judged(proposals: DataFrame) -> DataFrame:
     """The open proposals that the trees take for personal data."""
-    # a country code is what the open phone numbers lack, so the trees may not lean on it
-    features = [f for f in _FEATURES if f != "sign"]
-    settled = stored(proposals.where("label is not null").orderBy(F.xxhash64("version", "start"), "kind", "start").limit(SAMPLE)
-                     .select("kind", "label", *features, (F.xxhash64("version") % 3 == 0).alias("unseen")), "settled-proposals")
+    settled = stored(_settled(proposals), "settled-proposals")
     seen = settled.where("not unseen")
     if seen.select("label").distinct().count() < 2:
         return proposals.where("false")
-    trees = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"),
-                             GBTClassifier(labelCol="label", maxIter=12, maxDepth=4, seed=1)]).fit(seen)
+    trees = Pipeline(stages=[VectorAssembler(inputCols=_LEARNT, outputCol="features"),
+                             GBTClassifier(labelCol="label", weightCol="weight", maxIter=12, maxDepth=4, seed=1)]).fit(seen)
 
     def scored(rows: DataFrame) -> DataFrame:
         return trees.transform(rows).withColumn("score", vector_to_array("probability")[1])
 
     best_first = Window.partitionBy("kind").orderBy(F.col("score").desc()).rangeBetween(Window.unboundedPreceding, 0)
-    thresholds = scored(settled.where("unseen")).withColumn("right", F.avg("label").over(best_first)) \
+    thresholds = scored(settled.where("unseen")).groupBy("kind", "score") \
+        .agg(F.sum(F.col("label") * F.col("weight")).alias("true"), F.sum("weight").alias("all")) \
+        .withColumn("right", F.sum("true").over(best_first) / F.sum("all").over(best_first)) \
         .where(F.col("right") >= PRECISION).groupBy("kind").agg(F.min("score").alias("threshold"))
     return scored(proposals.where("label is null")).join(F.broadcast(thresholds), "kind") \
         .where(F.col("score") >= F.greatest("threshold", F.lit(0.5))).select("doc_id", "version", "kind", "start", "end")

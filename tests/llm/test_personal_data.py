@@ -5,8 +5,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from shopledger.llm.personal_data import KINDS, personal_data
+from shopledger.llm.personal_data import _LEARNT, KINDS, _settled, personal_data
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -81,3 +82,11 @@ def test_very_long_runs_take_no_longer_than_others(spark):
 def test_nothing_to_learn_from(spark):
     assert personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
     assert personal_data(spark.createDataFrame([(1, "call (555) 555-1234", "", "")], SCHEMA).limit(1)).first().spans == ""
+
+
+def test_trees_learn_from_every_settled_proposal(spark):
+    rows = spark.range(30_000).select(
+        F.col("id").alias("version"), F.lit("phone").alias("kind"), F.when(F.col("id") < 29_000, F.col("id") % 2).cast("double").alias("label"),
+        *(F.lit(1).alias(f) for f in _LEARNT))
+    found = _settled(rows).groupBy("label").agg(F.sum("weight").alias("n"), F.count("*").alias("rows")).collect()
+    assert {(r.label, r.n, r.rows) for r in found} == {(0.0, 14_500.0, 2), (1.0, 14_500.0, 2)}
