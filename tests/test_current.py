@@ -113,3 +113,17 @@ def test_lines_are_shuffled_once_for_current_sales_and_their_months(spark, scrat
         F.sum("quantity").alias("quantity"), F.sum("lines").alias("lines"))
     assert months._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert [(r.quantity, r.lines) for r in months.collect()] == [(Decimal(9), 3)]
+
+
+def test_lines_move_once_however_many_files_there_are(spark, small_root, capsys):
+    """A file table too large for Spark to send by itself must not make every line move to meet its file."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        current = CurrentTables(ExportTables(spark, small_root, spread_lines=False))
+        for table in (current.revenue, current.sales, current.damage, current.traffic):
+            table().explain()
+            plan = capsys.readouterr().out
+            assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
