@@ -4,7 +4,9 @@ import os
 import unicodedata
 from decimal import Decimal
 
-from shopledger.plans import audits
+import pytest
+
+from shopledger.plans import audits, ingest
 from shopledger.plans.current import CurrentTables
 from shopledger.sources.csv_exports import load_sales, load_traffic
 
@@ -178,3 +180,9 @@ def test_exports_without_lines_are_stored_and_read_back(spark, scratch):
     empty = spark.createDataFrame([], "department string, n int")
     summary = write_report_tables(spark, {"t": empty}, f"{scratch}/reports", {"t": ["department"]}).first()
     assert (summary.rows_read, summary.columns_match, summary.contents_match) == (0, True, True)
+
+
+def test_sales_lines_lose_their_copies_on_the_way_to_their_folders(spark, small_root, scratch, monkeypatch):
+    monkeypatch.setattr("shopledger.plans.ingest.distinct_lines", lambda lines: pytest.fail("lines move for their copies alone"))
+    stored = ingest.ingest_unit_sales_exports(spark, small_root, scratch)
+    assert stored.count() == stored.select("file_id", "line_no").distinct().count() > 0
