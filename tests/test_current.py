@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopledger.plans.current import (
-    SALES_KEY, CurrentTables, current_summed, merge_summed, per_file_sums, resolve_latest_file, resolve_latest_line,
-    traffic_candidates,
+    LINES_IN_A_TASK, PRODUCT_IN_SHOP, SALES_KEY, CurrentTables, current_summed, lines_by_key, merge_summed, per_file_sums,
+    resolve_latest_file, resolve_latest_line, traffic_candidates,
 )
 from shopledger.sources import merged
 from shopledger.sources.tables import SCHEMAS, ExportTables
@@ -127,3 +127,12 @@ def test_lines_move_once_however_many_files_there_are(spark, small_root, capsys)
             assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_more_lines_make_more_tasks_and_not_larger_ones(spark):
+    """A task that has to group too many lines writes them to disk several times over."""
+    rows = _sales(spark)
+    lines = lambda n: lines_by_key(rows.union(rows), SALES_KEY, ["quantity", "cost"], PRODUCT_IN_SHOP, n)
+    many = lines(100 * LINES_IN_A_TASK)
+    assert many.rdd.getNumPartitions() == 100
+    assert many.count() == lines(1).count() == rows.count()
