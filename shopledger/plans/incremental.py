@@ -22,8 +22,8 @@ from pyspark.sql.utils import AnalysisException
 
 from shopledger.plans import ingest
 from shopledger.plans.current import (
-    DAMAGE_KEY, REVENUE_KEY, SALES_KEY, per_file_sums, resolve_latest_file, resolve_latest_line,
-    traffic_candidates,
+    DAMAGE_KEY, PRODUCT_IN_SHOP, REVENUE_KEY, SALES_KEY, lines_by_key, per_file_sums, resolve_latest_file,
+    resolve_latest_line, tasks_for, traffic_candidates,
 )
 from shopledger.sources.tables import ExportTables
 
@@ -88,31 +88,34 @@ class ExportLoader:
         log = self.load_log()
         if log is not None:
             files = files.join(log.select("file_id"), "file_id", "left_anti")
-        lines_by_kind = {}
+        lines_by_kind, n_lines = {}, {}
         for kind, table in KIND_TABLE.items():
-            lines = self.tables.table(table).join(files.select("file_id"), "file_id", "left_semi")
-            lines_by_kind[kind] = lines
+            lines = ingest.join_files(self.tables.table(table), files.select("file_id"), files, "left_semi")
+            lines_by_kind[kind], n_lines[kind] = lines, lines.count()
             out = f"{self.state}/{kind}/load={load_id}"
             if kind == "revenue":
-                rows = ingest.with_file_time(ingest.conform_revenue(lines), files)
+                rows = ingest.with_file_time(ingest.conform_revenue(lines, dedupe=False), files)
             elif kind == "sales":
-                rows, bad = ingest.conform_unit_sales(lines, files)
-                bad.write.mode("append").parquet(f"{self.state}/quarantine/load={load_id}")
+                rows, bad = ingest.conform_unit_sales(lines, files, dedupe=False)
+                bad.distinct().write.mode("append").parquet(f"{self.state}/quarantine/load={load_id}")
             elif kind == "damage":
-                rows = ingest.conform_damage(lines, files)
+                rows = ingest.conform_damage(lines, files, dedupe=False)
             else:
                 traffic_candidates(ingest.conform_traffic(lines, files, dedupe=False)).write.mode(
                     "append").parquet(out)
                 continue
             key, measures = SUMMED[kind]
+            rows = lines_by_key(rows, key, measures, key if kind == "revenue" else PRODUCT_IN_SHOP, n_lines[kind])
             per_file_sums(rows, key, measures).write.mode("append").parquet(out)
-        self._record(load_id, files, lines_by_kind)
+        self._record(load_id, files, {
+            kind: lines.select("file_id", "line_no").repartition(tasks_for(lines, n_lines[kind]), "file_id", "line_no")
+            for kind, lines in lines_by_kind.items()})
 
     def _record(self, load_id: str, files: DataFrame, lines_by_kind: dict[str, DataFrame]) -> None:
         headers = ingest.export_headers(files)
         counts = None
         for kind, lines in lines_by_kind.items():
-            c = ingest.distinct_lines(lines.select("file_id", "line_no")).groupBy("file_id").agg(
+            c = ingest.distinct_lines(lines).groupBy("file_id").agg(
                 F.count(F.lit(1)).alias("n")).withColumn("kind", F.lit(kind))
             counts = c if counts is None else counts.unionByName(c)
         quarantined = (F.col("kind") == "sales") & (F.size("missing") > 0)

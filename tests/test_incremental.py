@@ -57,3 +57,24 @@ def test_unrecorded_late_file_of_a_loaded_period_stays_hidden(spark, scratch, mo
     assert files() == [1]
     incremental.ExportLoader(spark, root, state).run()
     assert files() == [1, 2]
+
+
+def test_lines_move_once_on_their_way_into_the_tables(spark, small_root, scratch, monkeypatch):
+    """Neither the choice of a period's files, however many, nor the copies of a line need a move of their own."""
+    plans = []
+
+    def planned(rows, *args):
+        sums = current.per_file_sums(rows, *args)
+        plans.append(sums._jdf.queryExecution().executedPlan().toString())
+        return sums
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        monkeypatch.setattr(incremental, "per_file_sums", planned)
+        loader = incremental.ExportLoader(spark, small_root, scratch, period="year")
+        loader.load(loader.pending_loads()[0])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(plans) == 3
+    assert all(plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan for plan in plans)
