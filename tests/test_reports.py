@@ -235,3 +235,18 @@ def test_sales_board_view_yoy_table(spark):
         dt.date(2026, 5, 13), dt.date(2026, 5, 19), D(14), D(9))
     y = {r.day: (r.quantity, r.prior_quantity) for r in t["yoy_daily"].collect()}
     assert y[dt.date(2026, 5, 15)] == (D(2), D(9)) and len(y) == 7
+
+
+def test_board_ranges_go_to_the_rows_and_not_all_rows_of_a_department_to_one_task(spark):
+    d = dt.date(2026, 6, 20)
+    rows = spark.createDataFrame([("常温", d, "天猫", "s", "p", D(2), D(3)), ("常温", dt.date(2026, 5, 1), "天猫", "s", "p", D(9), D(9))],
+                                 "department string, day date, platform string, sub_platform string, product string, "
+                                 "quantity decimal(28,6), cost decimal(28,6)")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        detail = sales.sales_board_tables(rows, rows)["detail"]
+        assert "SortMergeJoin" not in detail._jdf.queryExecution().executedPlan().toString()
+        assert [(r.day, r.quantity) for r in detail.collect()] == [(d, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
