@@ -1,23 +1,18 @@
 """Keep a current table up to date while export lines stream in.
 
 Lines arrive in any order and any number of times, and a re-export may come
-long after the file it restates.  Spark's own state store does the work:
-
-* summed facts drop repeated lines by (file_id, line_no) and sum the lines per
-  (file, key) in a streaming aggregation;
-* traffic keeps, per file and key, the line with the largest line_no.
+long after the file it restates.  The stream cleans each line once, as it arrives, and appends it to a
+changelog, under ``batch_id=N``.  The current table is made from the changelog when it is read: copies of a line are
+dropped, lines are summed per file and key, and the latest file per key stays.  So nothing has to be kept in
+memory between two batches, however long the history is.
 
 The stream itself never looks at the export files.  What only the file knows (export time,
 department or shop, missing columns) is joined when the current table is read, so lines that arrive
 before their file is listed are kept and count as soon as it is.
 
-There is no watermark, so no line is ever dropped for lateness.  Each
-micro-batch emits the changed rows; ``foreachBatch`` writes them under
-``batch_id=N`` of an append-only changelog; a batch Spark replays after a
-failure appends the same rows again, which the newest-row choice ignores.  State and progress live in the query
-checkpoint, so a restart resumes after the last committed batch without losing
-or repeating lines.  The state grows with the lines seen: for long histories, set
-``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB store, which keeps it on disk.
+There is no watermark, so no line is ever dropped for lateness.  A batch that Spark replays after a
+failure appends the same lines again, which are copies like any other.  Progress lives in the query
+checkpoint, so a restart resumes after the last committed batch.
 """
 
 from __future__ import annotations
@@ -30,11 +25,11 @@ from pyspark.sql import types as T
 
 from shopledger.functions.clean import clean_text, parse_day, parse_number
 from shopledger.plans.current import (
-    DAMAGE_KEY, REVENUE_KEY, SALES_KEY, TRAFFIC_KEY, TRAFFIC_MEASURES, resolve_latest_file, resolve_latest_line,
+    DAMAGE_KEY, PRODUCT_IN_SHOP, REVENUE_KEY, SALES_KEY, TRAFFIC_KEY, TRAFFIC_MEASURES, current_summed, lines_by_key,
+    resolve_latest_line,
 )
-from shopledger.plans.ingest import export_headers
+from shopledger.plans.ingest import export_headers, join_files
 
-SUM_TYPE = T.DecimalType(28, 6)
 MEASURE_TYPE = T.DecimalType(18, 6)
 
 
@@ -63,12 +58,10 @@ FACTS = {
 
 def changelog_schema(fact: Fact) -> T.StructType:
     types = {"file_id": T.LongType(), "day": T.DateType()}
-    measure = SUM_TYPE if fact.summed else MEASURE_TYPE
     return T.StructType([
         *(T.StructField(k, types.get(k, T.StringType())) for k in fact.line_key),
-        *(T.StructField(m, measure) for m in fact.measures),
-        T.StructField("lines", T.LongType()) if fact.summed else T.StructField("line_no", T.IntegerType()),
-        T.StructField("batch_id", T.LongType())])
+        *(T.StructField(m, MEASURE_TYPE) for m in fact.measures),
+        T.StructField("line_no", T.IntegerType())])
 
 
 def typed_lines(fact: Fact, lines: DataFrame) -> DataFrame:
@@ -78,15 +71,6 @@ def typed_lines(fact: Fact, lines: DataFrame) -> DataFrame:
                         *(clean_text(k).alias(k) for k in texts), *(parse_number(m).alias(m) for m in fact.measures))
 
 
-def per_file_rows(fact: Fact, rows: DataFrame) -> DataFrame:
-    """Streaming sums, or for traffic the last line, per file and key."""
-    if fact.summed:
-        return rows.dropDuplicates(["file_id", "line_no"]).groupBy(*fact.line_key).agg(
-            *(F.sum(m).cast(SUM_TYPE).alias(m) for m in fact.measures), F.count(F.lit(1)).alias("lines"))
-    last = rows.groupBy(*fact.line_key).agg(F.max(F.struct("line_no", *fact.measures)).alias("w"))
-    return last.select(*fact.line_key, "w.*")
-
-
 def _batch_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
@@ -103,13 +87,12 @@ def start_current_stream(fact_name: str, lines: DataFrame, export_file: DataFram
     fact = FACTS[fact_name]
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     queries = [
-        per_file_rows(fact, typed_lines(fact, lines)).writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(changelog)).option("checkpointLocation", f"{checkpoint}/current")
-        .trigger(**trigger).start()
+        typed_lines(fact, lines).writeStream.foreachBatch(_batch_writer(changelog))
+        .option("checkpointLocation", f"{checkpoint}/current").trigger(**trigger).start()
     ]
     if fact.name == "sales" and quarantine:
         complete = export_headers(export_file).select("file_id", (F.size("missing") == 0).alias("complete"))
-        held = lines.join(complete, "file_id", "left").where(~F.coalesce("complete", F.lit(False))).drop("complete")
+        held = join_files(lines, complete, export_file, "left").where(~F.coalesce("complete", F.lit(False))).drop("complete")
         queries.append(held.writeStream.foreachBatch(_batch_writer(quarantine))
                        .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**trigger).start())
     return queries
@@ -122,18 +105,16 @@ def read_quarantine(spark: SparkSession, quarantine: str, export_file: DataFrame
 
 
 def read_current(spark: SparkSession, fact_name: str, changelog: str, export_file: DataFrame) -> DataFrame:
-    """The current table: per key, the latest listed file over the newest changelog rows."""
+    """The current table: per key, the latest listed file among the lines of the changelog."""
     fact = FACTS[fact_name]
-    schema = changelog_schema(fact)
-    log = spark.read.schema(schema).parquet(changelog)
-    values = [c for c in schema.names if c not in fact.line_key]
-    newest = log.groupBy(*fact.line_key).agg(F.max(F.struct("batch_id", *(v for v in values if v != "batch_id"))).alias("w")) \
-        .select(*fact.line_key, "w.*").drop("batch_id")
-    headers = export_headers(export_file)
-    rows = newest.join(headers.select("file_id", "exported_at", "missing", "has_cost", *fact.from_file), "file_id")
+    key, measures = list(fact.key), list(fact.measures)
+    log = spark.read.schema(changelog_schema(fact)).parquet(changelog)
+    files = export_headers(export_file).select("file_id", "exported_at", "missing", "has_cost", *fact.from_file)
+    rows = join_files(log, files, export_file)
     if fact.name == "sales":
         rows = rows.where(F.size("missing") == 0) \
-            .withColumn("cost", F.when(F.col("has_cost"), F.col("cost")).otherwise(F.lit(0).cast(SUM_TYPE)))
+            .withColumn("cost", F.when(F.col("has_cost"), F.col("cost")).otherwise(F.lit(0).cast(MEASURE_TYPE)))
     if fact.summed:
-        return resolve_latest_file(rows, list(fact.key), list(fact.measures))
+        by = PRODUCT_IN_SHOP if "product" in key else key
+        return current_summed(lines_by_key(rows, key, measures, by, log.count()), key, measures)
     return resolve_latest_line(rows)

@@ -75,3 +75,13 @@ def test_lines_before_their_file_is_listed_count_once_it_is(spark, scratch, fact
     assert sorted((r.file_id, r.day.day) for r in current.collect()) == [(1, 1), (9, 2)]
     if fact == "sales":  # complete files leave nothing in quarantine, listed late or not
         assert read_quarantine(spark, os.path.join(state, "quarantine"), late).isEmpty()
+
+
+def test_stream_keeps_no_line_in_memory_between_batches(spark, scratch):
+    """State for each line ever seen would outgrow any executor."""
+    files = spark.createDataFrame(FILES, EXPORT_FILE_SCHEMA)
+    inbox, state = os.path.join(scratch, "inbox"), os.path.join(scratch, "state")
+    _write(spark, LINES[0], inbox)
+    current = run_current_stream(spark, "sales", spark.readStream.schema(UNIT_SALE_LINE_SCHEMA).parquet(inbox), files, state)
+    assert [(r.quantity, r.lines) for r in current.collect()] == [(5, 2)]
+    assert not os.path.exists(os.path.join(state, "checkpoint", "current", "state"))
