@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from shopledger.operators.filters import valid_days
 from shopledger.plans.current import CurrentTables
-from shopledger.session import run_folder
-from shopledger.sources.sinks import read_report, write_report
+from shopledger.sources.sinks import stored
 
 # The mid-year campaign window, as month and day of its first and last day.
 CAMPAIGN_WINDOW = ((5, 13), (6, 20))
@@ -27,13 +26,6 @@ def _in_window(day: F.Column, window=CAMPAIGN_WINDOW) -> F.Column:
     return md.between(m1 * 100 + d1, m2 * 100 + d2)
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once: each step that reads it would otherwise resolve the sales again."""
-    path = run_folder(df.sparkSession, name)
-    write_report(df, path)
-    return read_report(df.sparkSession, path, df.schema)
-
-
 def daily_sales_forecast(current: DataFrame, horizon: int = 14, level_days: int = 28, pattern_days: int = 56,
                          window=CAMPAIGN_WINDOW) -> DataFrame:
     """Next ``horizon`` days of units per department and platform.
@@ -48,7 +40,7 @@ def daily_sales_forecast(current: DataFrame, horizon: int = 14, level_days: int
     equally long period before it.  Missing days count as 0 units.  Every platform that a department
     ever sold on gets a forecast.
     """
-    daily = _stored(valid_days(current).groupBy("department", "platform", "day").agg(F.sum("quantity").alias("q")), "daily-sales")
+    daily = stored(valid_days(current).groupBy("department", "platform", "day").agg(F.sum("quantity").alias("q")), "daily-sales")
     anchors = daily.groupBy("department").agg(F.max("day").alias("anchor"))
     (m1, d1), (m2, d2) = window
     length = (_dt.date(2001, m2, d2) - _dt.date(2001, m1, d1)).days + 1
@@ -106,7 +98,7 @@ def weekly_shapes(current: DataFrame) -> DataFrame:
     cover in part counts by its days.  ``total_quantity`` is the sum of all sales.
     """
     week = F.floor((F.dayofyear("day") - 1) / 7).cast("int").alias("week")
-    weekly = _stored(valid_days(current).groupBy("product", week).agg(
+    weekly = stored(valid_days(current).groupBy("product", week).agg(
         F.sum("quantity").cast("double").alias("units"), F.min("day").alias("a"), F.max("day").alias("b")), "weekly-sales")
     covered = weekly.agg(F.min("a").alias("a"), F.max("b").alias("b")).where("a is not null") \
         .select(F.explode(F.sequence("a", "b")).alias("day")).groupBy(week).agg(F.count("*").alias("days"))

@@ -250,3 +250,14 @@ def test_board_ranges_go_to_the_rows_and_not_all_rows_of_a_department_to_one_tas
         assert [(r.day, r.quantity) for r in detail.collect()] == [(d, 2)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_the_sales_board_resolves_current_sales_once(spark, scratch):
+    """Ranges, sums and product counts must not each read every sale."""
+    row = ("常温", dt.date(2026, 8, 3), "天猫", "s1", "p", D(2), D(10), 1, T0, 1)
+    spark.createDataFrame([row], SALES).write.parquet(f"{scratch}/current")
+    current = spark.read.parquet(f"{scratch}/current")
+    board = sales.sales_board_tables(current, current.limit(0))
+    for name in ("daily", "yoy_daily"):
+        assert not any(scratch in file for file in board[name].inputFiles())
+        assert [r.quantity for r in board[name].collect()] == [D(2)]
