@@ -136,3 +136,17 @@ def test_more_lines_make_more_tasks_and_not_larger_ones(spark):
     many = lines(100 * LINES_IN_A_TASK)
     assert many.rdd.getNumPartitions() == 100
     assert many.count() == lines(1).count() == rows.count()
+
+
+def test_a_new_stored_table_takes_lines_as_they_lie(spark, scratch, monkeypatch):
+    """Lines that are to be stored by month move once: to be resolved and to be written."""
+    per_file = CurrentTables(_stored_exports(spark, scratch)).sales_per_file(in_order=True)
+    resolve = lambda rows: resolve_latest_file(rows, SALES_KEY, ["quantity", "cost"])
+    plan = resolve(per_file)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+    with monkeypatch.context() as still:
+        still.setattr(type(per_file), "hint", lambda *args: pytest.fail("rows in order were moved again"))
+        stored = merged.merge_into(spark, f"{scratch}/current", per_file, resolve, in_order=True)
+    again = merged.merge_into(spark, f"{scratch}/current", per_file, resolve, in_order=True)
+    for table in (stored, again):
+        assert sorted((r.day.day, r.quantity, r.lines) for r in table.collect()) == [(1, Decimal(5), 2), (2, Decimal(4), 1)]
